@@ -185,3 +185,30 @@ def queries_without_connection(queries: DataFrame) -> DataFrame:
     connected = query_readings(queries).where(F.col("connected")).select(
         F.col("id").alias("row_id"))
     return sets.row_ids(queries).join(connected, "row_id", "left_anti")
+
+
+def locate_set_knn(behavior: DataFrame, queries: DataFrame, k: int = 3,
+                   shops: DataFrame | None = None) -> DataFrame:
+    """Majority vote of the k labelled scans nearest by AP set difference.
+
+    With ``shops`` the search stays inside the query line's mall.
+    """
+    from shopfinder.operators.neighbours import majority_vote, set_neighbours
+    winners = majority_vote(set_neighbours(behavior, queries, k, shops))
+    return answer_all(queries, winners, None, F.lit(0).cast("long"))
+
+
+def locate_point_knn(behavior: DataFrame, queries: DataFrame, k: int = 1,
+                     shops: DataFrame | None = None) -> DataFrame:
+    """Majority vote of the k labelled scans nearest in raw longitude/latitude."""
+    from shopfinder.operators.neighbours import majority_vote, point_neighbours
+    winners = majority_vote(point_neighbours(behavior, queries, k, shops))
+    return answer_all(queries, winners, None, F.lit(0).cast("long"))
+
+
+def locate_weighted_point_knn(behavior: DataFrame, queries: DataFrame, k: int = 20,
+                              shops: DataFrame | None = None) -> DataFrame:
+    """Inverse-distance-weighted vote of the k nearest labelled scans in raw coordinates."""
+    from shopfinder.operators.neighbours import point_neighbours, weighted_vote
+    winners = weighted_vote(point_neighbours(behavior, queries, k, shops))
+    return answer_all(queries, winners, None, F.lit(None).cast("double"))
