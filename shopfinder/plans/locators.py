@@ -74,27 +74,76 @@ def cooccurrence_pairs(behavior: DataFrame, queries: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("shared"), F.sum("n").alias("cooccurrence"))
 
 
-def locate_cooccurrence(behavior: DataFrame, queries: DataFrame) -> DataFrame:
-    """Shop maximising the sum of its reading counts n(s,b) over the query's distinct APs."""
+def _query_malls(queries: DataFrame) -> DataFrame:
+    """``(row_id, q_mall)``: the smallest non-null mall_id among a row_id's lines."""
+    return queries.groupBy("row_id").agg(F.min("mall_id").alias("q_mall"))
+
+
+def _in_mall_pairs(qa: DataFrame, prof: DataFrame, queries: DataFrame,
+                   shops: DataFrame) -> DataFrame:
+    """Query APs joined to profiles of shops in the query's own mall only."""
+    prof_m = prof.join(shops.select("shop_id", F.col("mall_id").alias("q_mall")), "shop_id")
+    qa_m = qa.join(_query_malls(queries), "row_id")
+    return qa_m.join(prof_m, ["bssid", "q_mall"])
+
+
+def _mall_fallback(queries: DataFrame, prof: DataFrame, shops: DataFrame) -> DataFrame:
+    """``(row_id, fb_shop)``: the smallest profiled shop of each query's mall."""
+    smallest = (prof.select("shop_id").distinct()
+                .join(shops.select("shop_id", F.col("mall_id").alias("q_mall")), "shop_id")
+                .groupBy("q_mall").agg(F.min("shop_id").alias("fb_shop")))
+    return _query_malls(queries).join(smallest, "q_mall").select("row_id", "fb_shop")
+
+
+def _answer_in_mall(queries: DataFrame, winners: DataFrame, fallback: DataFrame,
+                    zero: Column, none: Column) -> DataFrame:
+    out = sets.row_ids(queries).join(winners, "row_id", "left").join(fallback, "row_id", "left")
+    shop = F.coalesce(F.col("shop_id"), F.col("fb_shop"))
+    score = F.when(F.col("shop_id").isNotNull(), F.col("score")) \
+        .when(F.col("fb_shop").isNotNull(), zero).otherwise(none)
+    return out.select("row_id", shop.alias("shop_id"), score.alias("score"))
+
+
+def locate_cooccurrence(behavior: DataFrame, queries: DataFrame,
+                        shops: DataFrame | None = None) -> DataFrame:
+    """Shop maximising the sum of its reading counts n(s,b) over the query's distinct APs.
+
+    With ``shops`` only shops of the query's own mall compete; a query without a mall, or
+    whose mall has no profiled shop, gets a null shop.
+    """
     train = train_readings(behavior)
     prof = profiles.count_profile(train)
     qa = sets.query_aps(query_readings(queries))
-    matched = _by_row(qa.join(prof, "bssid").select("row_id", "shop_id", "n"))
+    if shops is None:
+        joined = qa.join(prof, "bssid")
+    else:
+        joined = _in_mall_pairs(qa, prof, queries, shops)
+    matched = _by_row(joined.select("row_id", "shop_id", "n"))
     pairs = matched.groupBy("row_id", "shop_id").agg(F.sum("n").alias("score"))
     winners = _pick_max(pairs, "score")
-    fallback = prof.agg(F.min("shop_id")).scalar()
-    return answer_all(queries, winners, fallback, F.lit(0).cast("long"))
+    zero = F.lit(0).cast("long")
+    if shops is None:
+        fallback = prof.agg(F.min("shop_id")).scalar()
+        return answer_all(queries, winners, fallback, zero)
+    return _answer_in_mall(queries, winners, _mall_fallback(queries, prof, shops), zero, zero)
 
 
-def locate_likelihood(behavior: DataFrame, queries: DataFrame) -> DataFrame:
-    """Shop maximising ``sum n(s,b) / (N(s) * min(|Q|, |W(s)|))``, compared as exact fractions."""
+def locate_likelihood(behavior: DataFrame, queries: DataFrame,
+                      shops: DataFrame | None = None) -> DataFrame:
+    """Shop maximising ``sum n(s,b) / (N(s) * min(|Q|, |W(s)|))``, compared as exact fractions.
+
+    With ``shops`` only shops of the query's own mall compete.
+    """
     train = train_readings(behavior)
     prof = profiles.count_profile(train)
     totals = profiles.shop_totals(prof)
     prof_t = prof.join(totals, "shop_id")
     qa = sets.query_aps(query_readings(queries))
-    matched = _by_row(qa.join(prof_t, "bssid")
-                      .select("row_id", "shop_id", "n", "q_size", "total", "width"))
+    if shops is None:
+        joined = qa.join(prof_t, "bssid")
+    else:
+        joined = _in_mall_pairs(qa, prof_t, queries, shops)
+    matched = _by_row(joined.select("row_id", "shop_id", "n", "q_size", "total", "width"))
     pairs = matched.groupBy("row_id", "shop_id").agg(
         F.sum("n").alias("num"),
         F.first("q_size").alias("q_size"), F.first("total").alias("total"),
@@ -104,8 +153,11 @@ def locate_likelihood(behavior: DataFrame, queries: DataFrame) -> DataFrame:
         best_fraction(F.col("num"), den, F.col("shop_id")).alias("b"))
     winners = top.select("row_id", F.col("b.shop_id").alias("shop_id"),
                          (F.col("b.num") / F.col("b.den")).alias("score"))
-    fallback = prof.agg(F.min("shop_id")).scalar()
-    return answer_all(queries, winners, fallback, F.lit(0.0))
+    if shops is None:
+        fallback = prof.agg(F.min("shop_id")).scalar()
+        return answer_all(queries, winners, fallback, F.lit(0.0))
+    return _answer_in_mall(queries, winners, _mall_fallback(queries, prof, shops),
+                           F.lit(0.0), F.lit(None).cast("double"))
 
 
 def _rank_terms(behavior: DataFrame, queries: DataFrame, mode: str) -> DataFrame:
