@@ -10,7 +10,7 @@ import tempfile
 
 import pytest
 
-from shopfinder.session import build_session
+from shopfinder.session import build_session, checkpoint_root
 
 
 def _data_root() -> str:
@@ -25,10 +25,7 @@ def spark():
     session = build_session(master="local[*]", shuffle_partitions=8,
                             extra={"spark.driver.memory": "8g"})
     session.sparkContext.setLogLevel("ERROR")
-    if not session.conf.get("spark.checkpoint.dir", None):
-        folder = tempfile.mkdtemp(prefix="shopfinder-test-checkpoint-")
-        session.conf.set("spark.checkpoint.dir", folder)
-        session.sparkContext.setCheckpointDir(folder)
+    checkpoint_root(session)
     yield session
     session.stop()
 
