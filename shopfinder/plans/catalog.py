@@ -498,3 +498,28 @@ def tree_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     names = shop_dict.select(F.col("idx").alias("predicted_label"), "shop_id")
     return scored.select("row_id", "predicted_label").join(names, "predicted_label") \
         .select("row_id", "shop_id")
+
+
+# ------------------------------------------------------------------------------ streams
+
+def streamed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labelled scans read as a stream and their readings appended to a new sink table."""
+    from shopfinder.streaming import readings_stream
+    output = work_path(spark, "stream-readings")
+    query = readings_stream.start_readings_ingest(
+        spark, io.table_files(data_dir, io.BEHAVIOR_TABLE), output,
+        work_path(spark, "stream-readings-checkpoint"))
+    query.awaitTermination()
+    return readings_stream.read_readings_table(spark, output)
+
+
+def streamed_cooccurrence_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query scans read as a stream and located by co-occurrence, answers upserted."""
+    from shopfinder.streaming import locate_stream
+    b, _, _ = _tables(spark, data_dir)
+    output = work_path(spark, "stream-answers")
+    query = locate_stream.start_cooccurrence_stream(
+        spark, b, io.table_files(data_dir, io.QUERIES_TABLE), output,
+        work_path(spark, "stream-answers-checkpoint"), work_path(spark, "stream-profile"))
+    query.awaitTermination()
+    return locate_stream.read_answers(spark, output)

@@ -48,7 +48,7 @@ def answer_all(queries: DataFrame, winners: DataFrame, fallback_shop: Column | N
                       F.coalesce(F.col("score"), fallback_score).alias("score"))
 
 
-def _pick_max(pairs: DataFrame, score: str) -> DataFrame:
+def pick_max(pairs: DataFrame, score: str) -> DataFrame:
     """Highest ``score`` per row_id, ties to the smallest shop_id."""
     top = pairs.groupBy("row_id").agg(best(F.col(score), F.col("shop_id")).alias("b"))
     return top.select("row_id", F.col("b.shop_id").alias("shop_id"),
@@ -120,7 +120,7 @@ def locate_cooccurrence(behavior: DataFrame, queries: DataFrame,
         joined = _in_mall_pairs(qa, prof, queries, shops)
     matched = _by_row(joined.select("row_id", "shop_id", "n"))
     pairs = matched.groupBy("row_id", "shop_id").agg(F.sum("n").alias("score"))
-    winners = _pick_max(pairs, "score")
+    winners = pick_max(pairs, "score")
     zero = F.lit(0).cast("long")
     if shops is None:
         fallback = prof.agg(F.min("shop_id")).scalar()
@@ -189,7 +189,7 @@ def locate_rank(behavior: DataFrame, queries: DataFrame, mode: str = LITERAL) ->
     if mode == LITERAL:
         term = int_div(F.col("h"), F.col("rank"))
         pairs = terms.groupBy("row_id", "shop_id").agg(F.sum(term).alias("score"))
-        winners = _pick_max(pairs.where(F.col("score") > 0), "score")
+        winners = pick_max(pairs.where(F.col("score") > 0), "score")
         zero = F.lit(0).cast("long")
     else:
         term = F.col("h") / F.col("rank")
@@ -219,7 +219,7 @@ def locate_connected(behavior: DataFrame, queries: DataFrame, mode: str = LITERA
     _check_mode(mode)
     pairs = connected_overlap(behavior, queries)
     if mode == CORRECTED:
-        winners = _pick_max(pairs, "overlap")
+        winners = pick_max(pairs, "overlap")
     else:
         competing = (sets.connected_pairs(train_readings(behavior), "shop_id")
                      .select("shop_id").distinct().agg(F.count(F.lit(1))).scalar())

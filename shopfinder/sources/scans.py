@@ -72,6 +72,15 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def table_files(data_dir: str, name: str) -> str:
+    """Glob of a named table's Parquet files in a data folder, as a stream source needs.
+
+    A file stream lists a folder or a glob, never a single file; the glob also matches
+    later files of the same table, such as ``user_shop_behavior-2.parquet``.
+    """
+    return os.path.join(data_dir, f"{name}*.parquet")
+
+
 def load_tables(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(behavior, queries, shops)`` from a folder holding the three Parquet tables."""
     return (read_behavior(spark, table_path(data_dir, BEHAVIOR_TABLE), "parquet"),
