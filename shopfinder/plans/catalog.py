@@ -346,13 +346,19 @@ def busiest_mall_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------------- sparse features
 
 def shop_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shop dictionary, saved as a table and read back."""
     b, _, _ = _tables(spark, data_dir)
-    return dictionary.shop_dictionary(b)
+    path = work_path(spark, "shop-dictionary")
+    dictionary.save_dictionary(dictionary.shop_dictionary(b), path)
+    return dictionary.load_dictionary(spark, path)
 
 
 def ap_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Access-point dictionary of both scan tables, saved as a table and read back."""
     b, q, _ = _tables(spark, data_dir)
-    return dictionary.ap_dictionary(b, q)
+    path = work_path(spark, "ap-dictionary")
+    dictionary.save_dictionary(dictionary.ap_dictionary(b, q), path)
+    return dictionary.load_dictionary(spark, path)
 
 
 def sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
