@@ -15,7 +15,7 @@ from shopfinder.operators import dictionary, encode, malls, neighbours, profiles
 from shopfinder.operators.readings import (
     connected_only, explode_readings, query_readings, train_readings,
 )
-from shopfinder.plans import evaluation, locators, reports
+from shopfinder.plans import evaluation, jobs, locators, reports
 from shopfinder.session import work_path
 from shopfinder.sources import scans as io
 from shopfinder.sources import sparse
@@ -145,18 +145,24 @@ def connected_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------------- locators
 
 def cooccurrence_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, q, _ = _tables(spark, data_dir)
-    return locators.locate_cooccurrence(b, q)
+    """The cooccurrence locating job: predictions written, answers returned."""
+    return jobs.locate_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),
+                           io.table_path(data_dir, io.QUERIES_TABLE),
+                           work_path(spark, "locate-cooccurrence"), "cooccurrence", k=None)
 
 
 def likelihood_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, q, _ = _tables(spark, data_dir)
-    return locators.locate_likelihood(b, q)
+    """The likelihood locating job: predictions written, answers returned."""
+    return jobs.locate_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),
+                           io.table_path(data_dir, io.QUERIES_TABLE),
+                           work_path(spark, "locate-likelihood"), "likelihood", k=None)
 
 
 def rank_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, q, _ = _tables(spark, data_dir)
-    return locators.locate_rank(b, q, locators.LITERAL)
+    """The rank locating job: predictions written, answers returned."""
+    return jobs.locate_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),
+                           io.table_path(data_dir, io.QUERIES_TABLE),
+                           work_path(spark, "locate-rank"), "rank", k=None)
 
 
 def corrected_rank_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -165,8 +171,10 @@ def corrected_rank_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def connected_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, q, _ = _tables(spark, data_dir)
-    return locators.locate_connected(b, q, locators.LITERAL)
+    """The connected locating job: predictions written, answers returned."""
+    return jobs.locate_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),
+                           io.table_path(data_dir, io.QUERIES_TABLE),
+                           work_path(spark, "locate-connected"), "connected", k=None)
 
 
 def corrected_connected_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,18 +183,24 @@ def corrected_connected_answers(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def set_knn_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, q, _ = _tables(spark, data_dir)
-    return locators.locate_set_knn(b, q, 3)
+    """The set_knn locating job: predictions written, answers returned."""
+    return jobs.locate_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),
+                           io.table_path(data_dir, io.QUERIES_TABLE),
+                           work_path(spark, "locate-set-knn"), "set_knn", k=3)
 
 
 def point_knn_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, q, _ = _tables(spark, data_dir)
-    return locators.locate_point_knn(b, q, 1)
+    """The point_knn locating job: predictions written, answers returned."""
+    return jobs.locate_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),
+                           io.table_path(data_dir, io.QUERIES_TABLE),
+                           work_path(spark, "locate-point-knn"), "point_knn", k=1)
 
 
 def weighted_point_knn_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, q, _ = _tables(spark, data_dir)
-    return locators.locate_weighted_point_knn(b, q, 20)
+    """The weighted_point_knn locating job: predictions written, answers returned."""
+    return jobs.locate_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),
+                           io.table_path(data_dir, io.QUERIES_TABLE),
+                           work_path(spark, "locate-weighted-point-knn"), "weighted_point_knn", k=20)
 
 
 def in_mall_cooccurrence_answers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -306,8 +320,11 @@ def estimated_aps_by_mall(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------------------ mall features
 
 def scans_with_malls(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, _, s = _tables(spark, data_dir)
-    return malls.attach_mall(b, s)
+    """The by-mall split job: enriched scans written with the mall list and by-mall tables."""
+    return jobs.split_by_mall_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),
+                                  io.table_path(data_dir, io.QUERIES_TABLE),
+                                  io.table_path(data_dir, io.SHOPS_TABLE),
+                                  work_path(spark, "split-by-mall"))
 
 
 def rows_of_first_malls(spark: SparkSession, data_dir: str, how_many: int = 2) -> DataFrame:
@@ -319,13 +336,19 @@ def rows_of_first_malls(spark: SparkSession, data_dir: str, how_many: int = 2) -
 
 
 def mall_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, q, s = _tables(spark, data_dir)
-    return malls.mall_vocabulary(b, q, s)
+    """The vocabulary job: every mall's shared APs saved as a table."""
+    return jobs.mall_vocabulary_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),
+                                    io.table_path(data_dir, io.QUERIES_TABLE),
+                                    io.table_path(data_dir, io.SHOPS_TABLE),
+                                    work_path(spark, "mall-vocabulary"))
 
 
 def mall_signal_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, q, s = _tables(spark, data_dir)
-    return malls.signal_vectors(b, q, s, malls.mall_vocabulary(b, q, s))
+    """The signal-matrix job: vectors and per-mall wide tables written."""
+    return jobs.mall_signal_matrix_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),
+                                       io.table_path(data_dir, io.QUERIES_TABLE),
+                                       io.table_path(data_dir, io.SHOPS_TABLE),
+                                       work_path(spark, "signal-matrix"))
 
 
 def busiest_mall_wide_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -362,8 +385,10 @@ def ap_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sparse_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
-    b, q, _ = _tables(spark, data_dir)
-    return encode.encode_scans(b, q, dictionary.shop_dictionary(b), dictionary.ap_dictionary(b, q))
+    """The sparse encoding job: dictionaries saved, scans and queries written as text."""
+    return jobs.sparse_encode_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),
+                                  io.table_path(data_dir, io.QUERIES_TABLE),
+                                  work_path(spark, "sparse-encode"))
 
 
 def encode_queries_with_saved_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -399,11 +424,21 @@ def singular_values(spark: SparkSession, data_dir: str, k: int = SVD_K) -> DataF
     return spark.createDataFrame(data, "i int, sigma double")
 
 
+def _encode_job(spark: SparkSession, data_dir: str) -> tuple[str, int, int]:
+    """Runs the sparse encoding job; its output folder, feature count and class count."""
+    out = work_path(spark, "sparse-encode")
+    jobs.sparse_encode_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),
+                           io.table_path(data_dir, io.QUERIES_TABLE), out)
+    n = spark.read.parquet(f"{out}/ap_dictionary").count()
+    classes = spark.read.parquet(f"{out}/shop_dictionary").count()
+    return out, n, classes
+
+
 def reduced_scans(spark: SparkSession, data_dir: str, k: int = SVD_K) -> DataFrame:
-    from shopfinder.models import svd
-    rows, n, _, _, _, _ = _encoded_train(spark, data_dir)
-    model = svd.fit_svd(rows, n, min(k, n))
-    return svd.project(rows, model, ["id", "label"]).select("id", "label", "features")
+    """The SVD job over the encoding job's training file: projected rows written as text."""
+    encoded, n, _ = _encode_job(spark, data_dir)
+    return jobs.svd_reduce_job(spark, f"{encoded}/train", k, work_path(spark, "svd-reduce"),
+                               features=n)
 
 
 def projected_queries(spark: SparkSession, data_dir: str, k: int = SVD_K) -> DataFrame:
@@ -425,9 +460,12 @@ def _tree_run(spark: SparkSession, data_dir: str):
 
 
 def tree_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    from shopfinder.models import tree
-    model, predictions, *_ = _tree_run(spark, data_dir)
-    return tree.holdout_error(predictions)
+    """The tree job over the encoding job's training file: holdout error of the tree."""
+    encoded, n, classes = _encode_job(spark, data_dir)
+    error, _ = jobs.tree_holdout_job(spark, f"{encoded}/train", TREE_DEPTH, TREE_BINS,
+                                     TREE_IMPURITY, HOLDOUT_FRACTION, HOLDOUT_SEED, features=n,
+                                     classes=classes, show=False)
+    return error
 
 
 def tree_holdout_answers(spark: SparkSession, data_dir: str) -> DataFrame:

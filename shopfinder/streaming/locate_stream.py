@@ -54,7 +54,7 @@ def start_cooccurrence_stream(spark: SparkSession, behavior: DataFrame, source:
                               available_now: bool = True):
     """Starts the stream that upserts co-occurrence answers of arriving query scans."""
     profile = write_profile(behavior, profile_path)
-    fallback = profile.agg(F.min("shop_id")).scalar()
+    fallback = profile.agg(F.min("shop_id")).first()[0]
     lines = scan_stream(spark, source, schemas.QUERIES, fmt, max_files_per_trigger)
     pooled = (lines.select("row_id", F.explode_outer(distinct_bssids(F.col("wifi_infos")))
                            .alias("bssid"))
