@@ -29,6 +29,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shopfinder.functions.wifi import parse_readings
+from shopfinder.session import checkpoint_root
 
 # Finest grid cell side in degrees (about a metre) and the number of grid levels; the top
 # level's cells are wider than the globe, so its block holds every candidate.
@@ -125,6 +126,12 @@ def _verify(pairs: DataFrame, q_sets: DataFrame, scans: DataFrame) -> DataFrame:
                        (F.col("q_size") + F.col("t_size") - 2 * overlap).alias("distance"))
 
 
+def _frozen(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written under the session's checkpoint folder."""
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def _kth(cands: DataFrame, k: int) -> DataFrame:
     """``(row_id, tau)``: the k-th smallest candidate distance, copies counted."""
     top = _top_k(cands.groupBy("row_id", "scan_id").agg(
@@ -154,6 +161,10 @@ def set_neighbours(behavior: DataFrame, queries: DataFrame, k: int = 3,
     check_k(k)
     part = ["mall_id"] if shops is not None else []
     q_sets, scans = _set_tables(behavior, queries, shops)
+    # Both set tables and both token tables feed several branches below; each is written
+    # once to the shared checkpoint folder instead of being re-derived from the raw scans
+    # per branch, and the written copies survive a lost executor.
+    q_sets, scans = _frozen(q_sets), _frozen(scans)
     fillers = _fillers(q_sets, scans, k, part)
 
     t_raw = scans.select("scan_id", "t_size", *part, F.explode("aps").alias("bssid"))
@@ -168,6 +179,7 @@ def set_neighbours(behavior: DataFrame, queries: DataFrame, k: int = 3,
                 .join(freq, "bssid", "left")
                 .withColumn("r", F.row_number().over(
                     Window.partitionBy("row_id").orderBy(*rarest))))
+    t_tokens, q_tokens = _frozen(t_tokens), _frozen(q_tokens)
 
     # First pass: scans whose rarest APs include the query's rarest bound the k-th distance.
     probe = (q_tokens.where(F.col("r") <= SET_PROBE_TOKENS).select("row_id", "bssid", *part)

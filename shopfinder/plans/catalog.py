@@ -65,11 +65,10 @@ def connected_readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def signal_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per scan row, a map from AP to the signal of its last reading."""
     b, q, _ = _tables(spark, data_dir)
-    train = b.select(F.lit("train").alias("source"), F.col("scan_id").alias("id"),
-                     malls.signal_map(F.col("wifi_infos")).alias("signals"))
-    query = q.select(F.lit("query").alias("source"), F.col("row_id").alias("id"),
-                     malls.signal_map(F.col("wifi_infos")).alias("signals"))
-    return train.unionByName(query)
+    train = b.select(F.lit("train").alias("source"), F.col("scan_id").alias("id"), "wifi_infos")
+    query = q.select(F.lit("query").alias("source"), F.col("row_id").alias("id"), "wifi_infos")
+    return malls.with_signal_map(train.unionByName(query), "wifi_infos", "signals").drop(
+        "wifi_infos")
 
 
 # ---------------------------------------------------------------------- profiles and sets
