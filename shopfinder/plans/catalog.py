@@ -504,7 +504,6 @@ def reloaded_tree_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     model, predictions, *_ = _tree_run(spark, data_dir)
     path = work_path(spark, "tree-model")
     model.write().overwrite().save(path)
-    model.write().overwrite().save(path)
     loaded = PipelineModel.read().session(spark.newSession()).load(path)
     first = predictions.select("id", "features",
                                F.col("predicted_label").alias("predicted_first"))
