@@ -72,6 +72,14 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def read_mall(spark: SparkSession, path: str, mall: str) -> DataFrame:
+    """Rows of one mall from a table written partitioned by ``mall_id``.
+
+    The filter is on the partition column, so only that mall's folder is listed and read.
+    """
+    return spark.read.parquet(path).where(F.col("mall_id") == F.lit(mall))
+
+
 def table_files(data_dir: str, name: str) -> str:
     """Glob of a named table's Parquet files in a data folder, as a stream source needs.
 

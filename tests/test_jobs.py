@@ -21,6 +21,16 @@ def _lines(spark, path):
     return [r["value"] for r in spark.read.text(path).collect()]
 
 
+def plan_text(df) -> str:
+    """The formatted physical plan of ``df`` as text."""
+    import contextlib
+    import io
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        df.explain("formatted")
+    return buf.getvalue()
+
+
 def _rows(df):
     return sorted(tuple(r) for r in df.collect())
 
@@ -99,3 +109,23 @@ def test_encode_reduce_classify(spark, small_dir, scratch, capsys):
     assert 0 <= row["error"] <= 1 and row["n_test"] > 0
     printed = capsys.readouterr().out
     assert "test error" in printed and "If (feature" in tree_text
+
+
+def test_read_mall_and_feature_first_layout(spark, odd_dir, scratch):
+    from shopfinder.operators import malls
+    from shopfinder.sources.scans import read_mall
+    b_path, q_path, s_path = _paths(odd_dir)
+    out = os.path.join(scratch, "split")
+    enriched = jobs.split_by_mall_job(spark, b_path, q_path, s_path, out)
+    mall = sorted(r["mall_id"] for r in enriched.select("mall_id").distinct().collect()
+                  if r["mall_id"] is not None)[0]
+    one = read_mall(spark, os.path.join(out, "behavior_by_mall"), mall)
+    plan = plan_text(one)
+    assert "PartitionFilters: [isnotnull(mall_id" in plan and mall in plan
+    assert one.count() == enriched.where(enriched.mall_id == mall).count()
+    b, q, s = load_tables(spark, odd_dir)
+    vectors = malls.signal_vectors(b, q, s, malls.mall_vocabulary(b, q, s))
+    wide = malls.wide_signal_table(vectors, 3, "train", malls.FEATURES_FIRST)
+    assert wide.columns == ["wifi_0", "wifi_1", "wifi_2", "longitude", "latitude", "shop_id"]
+    wide_q = malls.wide_signal_table(vectors, 2, "query", malls.FEATURES_FIRST)
+    assert wide_q.columns == ["wifi_0", "wifi_1", "longitude", "latitude", "row_id"]
