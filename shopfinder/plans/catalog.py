@@ -326,11 +326,11 @@ def scans_with_malls(spark: SparkSession, data_dir: str) -> DataFrame:
                                   work_path(spark, "split-by-mall"))
 
 
-def rows_of_first_malls(spark: SparkSession, data_dir: str, how_many: int = 2) -> DataFrame:
-    """Rows of the ``how_many`` malls that come first in mall_id order."""
+def rows_of_listed_malls(spark: SparkSession, data_dir: str,
+                         mall_ids: list[str] | None = None) -> DataFrame:
+    """Rows of the given malls; by default of every mall the shop table lists."""
     b, q, s = _tables(spark, data_dir)
-    chosen = (malls.mall_list(s).orderBy("mall_id").limit(how_many)
-              .agg(F.collect_list("mall_id")).scalar())
+    chosen = malls.mall_list(s) if mall_ids is None else malls.mall_table(spark, mall_ids)
     return malls.in_malls(b, q, s, chosen)
 
 

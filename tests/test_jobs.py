@@ -129,3 +129,17 @@ def test_read_mall_and_feature_first_layout(spark, odd_dir, scratch):
     assert wide.columns == ["wifi_0", "wifi_1", "wifi_2", "longitude", "latitude", "shop_id"]
     wide_q = malls.wide_signal_table(vectors, 2, "query", malls.FEATURES_FIRST)
     assert wide_q.columns == ["wifi_0", "wifi_1", "longitude", "latitude", "row_id"]
+
+
+def test_in_malls_lists(spark, odd_dir):
+    from shopfinder.operators import malls
+    from shopfinder.plans import catalog
+    b, q, s = load_tables(spark, odd_dir)
+    every = catalog.rows_of_listed_malls(spark, odd_dir)
+    with_mall = malls.attach_mall(b, s).where("mall_id IS NOT NULL").count()
+    assert every.where("source = 'train'").count() == with_mall
+    assert every.where("source = 'query'").count() == q.where("mall_id IS NOT NULL").count()
+    one = sorted(r["mall_id"] for r in malls.mall_list(s).collect())[0]
+    only = catalog.rows_of_listed_malls(spark, odd_dir, [one])
+    assert {r["mall_id"] for r in only.collect()} == {one}
+    assert catalog.rows_of_listed_malls(spark, odd_dir, []).count() == 0
