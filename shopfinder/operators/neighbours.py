@@ -79,8 +79,10 @@ def _top_k(pairs: DataFrame, k: int, order: list[Column]) -> DataFrame:
 
 # --------------------------------------------------------------------------- set distance
 
-# Rarest APs of each query used by the first, bound-finding pass.
+# Rarest APs of each query, and of each labelled scan, that the first, bound-finding pass
+# pairs on.  Any pairs give a valid bound; these give a close one from few pairs.
 SET_PROBE_TOKENS = 1
+SET_PROBE_SCAN_TOKENS = 1
 
 
 def _set_tables(behavior: DataFrame, queries: DataFrame, shops: DataFrame | None):
@@ -183,7 +185,7 @@ def set_neighbours(behavior: DataFrame, queries: DataFrame, k: int = 3,
 
     # First pass: scans whose rarest APs include the query's rarest bound the k-th distance.
     probe = (q_tokens.where(F.col("r") <= SET_PROBE_TOKENS).select("row_id", "bssid", *part)
-             .join(t_tokens.where(F.col("r") <= SET_PROBE_TOKENS + 1)
+             .join(t_tokens.where(F.col("r") <= SET_PROBE_SCAN_TOKENS)
                    .select("scan_id", "bssid", *part), ["bssid", *part])
              .select("row_id", "scan_id").distinct())
     first = _verify(probe, q_sets, scans).unionByName(fillers)
