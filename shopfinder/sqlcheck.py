@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) that states what some queries return.
+"""Plain SQL (DuckDB dialect) that states what some queries return, for checking them.
 
 Each ``.sql`` file lies beside the code of the query it describes and reads the raw tables
 under their own names.  A statement may use the relation ``readings``, the long readings
