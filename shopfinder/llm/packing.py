@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfinder.llm.common import number_within, read_table, stored
-from shopfinder.llm.tokens import default_tokenizer, token_ids
+from shopfinder.llm.tokens import default_tokenizer, tokenized
 
 MAX_TOKENS = 4096
 END_ID = 2
@@ -120,9 +120,7 @@ def packed_documents(documents: DataFrame, tokenizer_path: str,
 
     Reads ``doc_id`` and ``text`` alone.  A null or empty text is one piece holding the end id.
     """
-    ids = documents.select("doc_id", token_ids(F.col("text"), tokenizer_path, end_id)
-                           .alias("ids"))
-    pieces = cut(ids, "ids", max_tokens).select(
+    pieces = cut(tokenized(documents, tokenizer_path, end_id), "ids", max_tokens).select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return pack(stored(pieces, "pieces"), max_tokens)
 

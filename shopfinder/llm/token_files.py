@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfinder.llm.common import read_table
-from shopfinder.llm.tokens import WordCachedEncoder, default_tokenizer, token_ids
+from shopfinder.llm.tokens import TEXTS, WordCachedEncoder, default_tokenizer, tokenized
 from shopfinder.session import work_path
 
 END_ID = 1
@@ -46,9 +46,8 @@ def train_dictionary(documents: DataFrame, tokenizer_path: str, width: int) -> b
     """A zstandard dictionary of serialized id arrays; empty if there are too few to learn from."""
     share = int((1 << 20) * min(1.0, DICTIONARY_DOCUMENTS / max(1, documents.count())))
     chosen = documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 20)) <= share)
-    ids = token_ids(F.col("text"), tokenizer_path, END_ID)
-    rows = (chosen.limit(2 * DICTIONARY_DOCUMENTS)
-            .select(F.substring(ids, 1, 4 * DICTIONARY_IDS).alias("ids")).collect())
+    rows = (tokenized(chosen.limit(2 * DICTIONARY_DOCUMENTS), tokenizer_path, END_ID)
+            .select(F.substring("ids", 1, 4 * DICTIONARY_IDS).alias("ids")).collect())
     samples = [np.frombuffer(r["ids"], "<u4").astype(f"<u{width}").tobytes() for r in rows]
     try:
         return zstandard.train_dictionary(DICTIONARY_BYTES, samples).as_bytes()
@@ -92,8 +91,8 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_path: str,
             return pa.RecordBatch.from_pylist([row], schema=BLOCKS)
 
         for batch in batches:
-            for at in range(0, len(batch), 128):
-                part = batch.slice(at, 128)
+            for at in range(0, len(batch), TEXTS):
+                part = batch.slice(at, TEXTS)
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 for doc_id, ids in zip(part.column(0).to_pylist(), encoder.encode(texts)):
                     ids = np.frombuffer(ids + end, "<u4").astype(f"<u{width}")
