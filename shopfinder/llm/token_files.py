@@ -29,6 +29,7 @@ END_ID = 1
 DICTIONARY_DOCUMENTS = 1000
 DICTIONARY_IDS = 8192
 DICTIONARY_BYTES = 64 * 1024
+LEVEL = 3
 BLOCK_DOCUMENTS = 1024
 BLOCK_BYTES = 4 << 20
 
@@ -55,8 +56,14 @@ def train_dictionary(documents: DataFrame, tokenizer_path: str, width: int) -> b
         return b""
 
 
-def _dictionary(data: bytes) -> dict:
-    return {"dict_data": zstandard.ZstdCompressionDict(data)} if data else {}
+def _dictionary(data: bytes, level: int = 0) -> dict:
+    """The dictionary as an argument; digested once for all documents if a level is given."""
+    if not data:
+        return {}
+    dictionary = zstandard.ZstdCompressionDict(data)
+    if level:
+        dictionary.precompute_compress(level=level)
+    return {"dict_data": dictionary}
 
 
 def write_tokens(documents: DataFrame, path: str, tokenizer_path: str,
@@ -77,7 +84,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_path: str,
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordCachedEncoder(tokenizer_path)
-        packer = zstandard.ZstdCompressor(level=3, **_dictionary(data))
+        packer = zstandard.ZstdCompressor(level=LEVEL, **_dictionary(data, LEVEL))
         partition, before, block = TaskContext.get().partitionId(), 0, 0
         doc_ids, counts, frames = [], [], []
 

@@ -26,7 +26,7 @@ CACHED_WORD_CHARS = 64
 TEXTS = 1024
 #: What keeps a text from being taken apart at full stops and commas, or lower-cased first: a
 #: mark before the stop, a capital that is lower-cased by its place, or the string of a special token.
-WHOLE = re.compile(r"[.,](?<=[^\w\s][.,])(?:[ \n]|$)|[Σİ_]|<\|")
+WHOLE = re.compile(r"[.,](?<=[^\w \n][.,])(?:[ \n]|$)|[Σİ_]|<\|")
 END_OF_WORD = "</w>"
 
 

@@ -153,8 +153,9 @@ def toxicity(text: Column, model: tuple[dict[str, float], float]) -> Column:
                 words = set(WORD.findall(text.lower()))
                 if len(known) > 600_000:
                     known.clear()
-                for w in words - known.keys():
-                    known[w] = tuple(f for f in word_features(w) if f in weights)
+                for w in words:
+                    if w not in known:
+                        known[w] = tuple(f for f in word_features(w) if f in weights)
                 features = set().union(*map(known.__getitem__, words))
                 scores.append(bias + sum(map(weights.__getitem__, sorted(features))))
             yield pd.Series(1 / (1 + np.exp(-np.clip(np.array(scores, float), -40, 40))))
