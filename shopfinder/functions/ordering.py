@@ -10,11 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Digits per group and number of groups of the exact fraction key: 6 groups of 5 digits
-# separate any two fractions whose denominators are below 3e14; remainders times the group
-# size stay within a long while the denominator is below 9e13.
-FRACTION_GROUP = 100000
-FRACTION_GROUPS = 6
+# Size and number of the digit groups of the exact fraction key: 16 groups of 2 digits separate
+# any two fractions whose denominators are below 1e16; remainders times the group size stay
+# within a long while the denominator is below 9e16.
+FRACTION_GROUP = 100
+FRACTION_GROUPS = 16
 
 
 def int_div(a: Column, b: Column) -> Column:
@@ -23,9 +23,9 @@ def int_div(a: Column, b: Column) -> Column:
 
 
 def fraction_digits(num: Column, den: Column, groups: int = FRACTION_GROUPS) -> list[Column]:
-    """Integer part and base-1e5 digits of a non-negative fraction ``num / den`` (den > 0).
+    """Integer part and base-100 digits of a non-negative fraction ``num / den`` (den > 0).
 
-    Equal fractions give equal digits; distinct ones with ``den**2 < 1e30`` differ in them,
+    Equal fractions give equal digits; distinct ones with ``den**2 < 1e32`` differ in them,
     so the digit list orders fractions exactly.
     """
     num = num.cast("long")

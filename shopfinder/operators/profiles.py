@@ -29,9 +29,11 @@ def shop_profiles(train: DataFrame) -> DataFrame:
         F.avg("rssi").alias("mean_rssi"),
         F.bool_or("connected").alias("connected"),
     )
-    total = F.sum("n").over(Window.partitionBy("shop_id"))
-    return prof.select("shop_id", "bssid", "n", (F.col("n") / total).alias("share"),
-                       "mean_rssi", "connected")
+    # Totals are joined back, so that no task holds a whole shop's profile.
+    totals = train.groupBy("shop_id").agg(F.count(F.lit(1)).alias("_total"))
+    return prof.join(totals, "shop_id").select(
+        "shop_id", "bssid", "n", (F.col("n") / F.col("_total")).alias("share"), "mean_rssi",
+        "connected")
 
 
 def signal_profile(train: DataFrame) -> DataFrame:

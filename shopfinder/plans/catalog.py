@@ -36,18 +36,22 @@ def _tables(spark: SparkSession, data_dir: str):
 # ------------------------------------------------------------------------ ingest and parse
 
 def typed_behavior(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Labelled scans with parsed time stamp and readings."""
-    return io.ingest(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE), "behavior", fmt="parquet")
+    """Writes the labelled scans with parsed time stamp and readings as Parquet; returns them."""
+    return io.ingest(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE), "behavior",
+                     work_path(spark, "behavior"), fmt="parquet")
 
 
 def typed_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Query scans with parsed time stamp and readings."""
-    return io.ingest(spark, io.table_path(data_dir, io.QUERIES_TABLE), "queries", fmt="parquet")
+    """Writes the query scans with parsed time stamp and readings as Parquet; returns them."""
+    return io.ingest(spark, io.table_path(data_dir, io.QUERIES_TABLE), "queries",
+                     work_path(spark, "queries"), fmt="parquet")
 
 
 def typed_shops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Shop dimension reduced to shop and mall."""
-    return io.read_shops(spark, io.table_path(data_dir, io.SHOPS_TABLE), "parquet")
+    """Writes the shop dimension, reduced to shop and mall, as Parquet; returns the written table."""
+    path = work_path(spark, "shops")
+    io.read_shops(spark, io.table_path(data_dir, io.SHOPS_TABLE), "parquet").write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def readings_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -463,7 +467,7 @@ def tree_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded, n, classes = _encode_job(spark, data_dir)
     error, _ = jobs.tree_holdout_job(spark, f"{encoded}/train", TREE_DEPTH, TREE_BINS,
                                      TREE_IMPURITY, HOLDOUT_FRACTION, HOLDOUT_SEED, features=n,
-                                     classes=classes, show=False)
+                                     classes=classes)
     return error
 
 

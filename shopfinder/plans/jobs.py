@@ -42,15 +42,10 @@ SORTED_AS_TEXT = {"connected", "connected_corrected"}
 # Concurrent per-mall writes of the wide signal tables.
 MALL_WRITERS = 8
 
-# Writer tasks per mall in by-mall writes: a hot mall is spread over this many tasks (by a
-# hash of the row key, so a retried task writes the same rows), and a mall has at most this
-# many files.
-TASKS_PER_MALL = 16
 
-
-def _by_mall(df: DataFrame, key: str) -> DataFrame:
-    spread = F.pmod(F.xxhash64(F.col(key)), F.lit(TASKS_PER_MALL))
-    return df.repartition(F.col("mall_id"), spread)
+def _by_mall(df: DataFrame) -> DataFrame:
+    """Rows of a mall side by side; adaptive execution splits a large mall by its measured size."""
+    return df.hint("rebalance", F.col("mall_id"))
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
@@ -98,16 +93,16 @@ def split_by_mall_job(spark: SparkSession, behavior_path: str, queries_path: str
 
     Writes ``behavior_with_mall`` (the enriched table), ``malls`` (the distinct mall list),
     and ``behavior_by_mall`` / ``queries_by_mall`` partitioned by ``mall_id`` so that a
-    per-mall read prunes to its folder.  Rows without a mall go to the null partition.
+    per-mall read prunes to its folder.  Rows whose mall is null or unlisted go to no split.
     """
     behavior = io.read_behavior(spark, behavior_path, fmt, header)
     queries = io.read_queries(spark, queries_path, fmt, header)
     shops = io.read_shops(spark, shops_path)
     enriched = _store(malls.attach_mall(behavior, shops), os.path.join(output, "behavior_with_mall"))
-    malls.mall_list(shops).write.mode("overwrite").parquet(os.path.join(output, "malls"))
-    (_by_mall(enriched, "scan_id").write.mode("overwrite").partitionBy("mall_id")
+    listed = _store(malls.mall_list(shops), os.path.join(output, "malls"))
+    (_by_mall(enriched.join(listed, "mall_id", "left_semi")).write.mode("overwrite").partitionBy("mall_id")
      .parquet(os.path.join(output, "behavior_by_mall")))
-    (_by_mall(queries, "row_id").write.mode("overwrite").partitionBy("mall_id")
+    (_by_mall(queries.join(listed, "mall_id", "left_semi")).write.mode("overwrite").partitionBy("mall_id")
      .parquet(os.path.join(output, "queries_by_mall")))
     return enriched
 
@@ -138,7 +133,7 @@ def mall_signal_matrix_job(spark: SparkSession, behavior_path: str, queries_path
     vocab = _store(malls.mall_vocabulary(behavior, queries, shops),
                    os.path.join(output, "vocabulary"))
     vectors_path = os.path.join(output, "vectors")
-    (_by_mall(malls.signal_vectors(behavior, queries, shops, vocab), "id").write
+    (_by_mall(malls.signal_vectors(behavior, queries, shops, vocab)).write
      .mode("overwrite").partitionBy("mall_id").parquet(vectors_path))
     vectors = spark.read.parquet(vectors_path)
     widths = {r["mall_id"]: r["width"] for r in

@@ -74,7 +74,11 @@ def test_split_and_signal_tables(spark, odd_dir, scratch):
     out = os.path.join(scratch, "split")
     enriched = jobs.split_by_mall_job(spark, b_path, q_path, s_path, out)
     by_mall = spark.read.parquet(os.path.join(out, "behavior_by_mall"))
-    assert _rows(by_mall.select(*enriched.columns)) == _rows(enriched)
+    listed = enriched.where("mall_id IS NOT NULL")
+    assert _rows(by_mall.select(*enriched.columns)) == _rows(listed)
+    assert listed.count() < enriched.count()
+    queries_by_mall = spark.read.parquet(os.path.join(out, "queries_by_mall"))
+    assert queries_by_mall.where("mall_id IS NULL").count() == 0
     assert spark.read.parquet(os.path.join(out, "malls")).count() > 0
     out = os.path.join(scratch, "signals")
     vectors = jobs.mall_signal_matrix_job(spark, b_path, q_path, s_path, out)

@@ -26,3 +26,13 @@ def test_likelihood(tables):
     folder, (b, q, _) = tables
     assert_same(locators.locate_likelihood(b, q), folder,
                 statement("plans/locate_likelihood.sql"))
+
+
+def test_fractions_of_very_large_shops(spark):
+    from pyspark.sql import functions as F
+
+    from shopfinder.functions.ordering import fraction_digits
+    big = 40_000_000_000_000_000
+    rows = spark.createDataFrame([(1, big), (1, big - 1), (2, 2 * big)], "num long, den long").select(
+        F.array(*fraction_digits(F.col("num"), F.col("den"))).alias("d")).collect()
+    assert rows[0]["d"] == rows[2]["d"]
