@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shopfinder.llm.common import read_table
-from shopfinder.llm.tokens import TEXTS, WordCachedEncoder, default_tokenizer, tokenized
+from shopfinder.llm.tokens import TEXTS, default_tokenizer, shared_encoder, tokenized
 from shopfinder.session import work_path
 
 END_ID = 1
@@ -83,7 +83,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_path: str,
     end = int(end_id).to_bytes(4, "little")
 
     def compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordCachedEncoder(tokenizer_path)
+        encoder = shared_encoder(tokenizer_path)
         packer = zstandard.ZstdCompressor(level=LEVEL, **_dictionary(data, LEVEL))
         partition, before, block = TaskContext.get().partitionId(), 0, 0
         doc_ids, counts, frames = [], [], []

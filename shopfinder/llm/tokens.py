@@ -2,7 +2,7 @@
 
 The tokenizers read here lower-case texts and never join characters across white space, nor a
 letter with a following full stop or comma.  So a text's ids are the ids of its words, one after
-the other.  Words repeat far more often than texts do: each task encodes a word once and looks
+the other.  Words repeat far more often than texts do: each worker encodes a word once and looks
 it up afterwards.  New words with other letters than a to z are encoded together, and their ids
 are parted again at the tokens that end a word.
 """
@@ -12,13 +12,14 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-#: Words that a task keeps (about 200 bytes each); later ones are encoded once per ``TEXTS`` texts.
+#: Words that a worker keeps (about 200 bytes each); later ones are encoded once per ``TEXTS`` texts.
 CACHED_WORDS = 300_000
 #: Longer words aren't kept, so that one text without spaces can't fill the cache.
 CACHED_WORD_CHARS = 64
@@ -96,6 +97,12 @@ class WordCachedEncoder:
         return encoded
 
 
+@lru_cache(1)
+def shared_encoder(tokenizer_path: str) -> WordCachedEncoder:
+    """The encoder of this worker process, whose words serve all tasks that run in it."""
+    return WordCachedEncoder(tokenizer_path)
+
+
 def tokenized(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
     """``(doc_id, ids)``: each text's ids and ``end_id`` as little-endian 32-bit integers.
 
@@ -104,7 +111,7 @@ def tokenized(documents: DataFrame, tokenizer_path: str, end_id: int) -> DataFra
     end = int(end_id).to_bytes(4, "little")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordCachedEncoder(tokenizer_path)
+        encoder = shared_encoder(tokenizer_path)
         for batch in batches:
             for at in range(0, len(batch), TEXTS):
                 part = batch.slice(at, TEXTS)
