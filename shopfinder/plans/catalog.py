@@ -406,144 +406,130 @@ def encode_queries_with_saved_dictionary(spark: SparkSession, data_dir: str) ->
 
 # --------------------------------------------------------------------------------- models
 
-def _encoded_train(spark: SparkSession, data_dir: str):
-    """Training rows written as sparse-vector text and read back, with the feature count."""
-    b, q, _ = _tables(spark, data_dir)
-    shop_dict = dictionary.shop_dictionary(b)
-    ap_dict = dictionary.ap_dictionary(b, q)
-    encoded = encode.encode_scans(b, q, shop_dict, ap_dict)
-    path = work_path(spark, "train-vectors")
-    sparse.write_sparse(encoded.where(F.col("kind") == "train"), path)
-    num_features = ap_dict.count()
-    num_classes = shop_dict.count()
-    return sparse.read_sparse(spark, path), num_features, num_classes, shop_dict, ap_dict, q
+class _Encoded:
+    """Output of the sparse encoding job: its text file of labelled scans, rows and dictionaries."""
+
+    def __init__(self, spark: SparkSession, data_dir: str):
+        out = work_path(spark, "sparse-encode")
+        jobs.sparse_encode_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),
+                               io.table_path(data_dir, io.QUERIES_TABLE), out)
+        self.file, self.rows_path = f"{out}/train", f"{out}/encoded"
+        self.shops = dictionary.load_dictionary(spark, f"{out}/shop_dictionary")
+        self.aps = dictionary.load_dictionary(spark, f"{out}/ap_dictionary")
+        self.features = self.aps.count()
+        self.rows = sparse.with_ids(sparse.read_sparse(spark, self.file), spark.read.parquet(
+            self.rows_path).where(F.col("kind") == "train"))
+
+    def named(self, df: DataFrame, number: str, name: str) -> DataFrame:
+        """``df`` with the shop that a column numbers, as column ``name``."""
+        shops = self.shops.select(F.col("idx").alias(number), F.col("shop_id").alias(name))
+        return df.withColumn(number, F.col(number).cast("long")).join(shops, number, "left").drop(number)
+
+
+def _fitted_svd(spark: SparkSession, encoded: _Encoded, k: int):
+    from shopfinder.models import svd
+    vectors = sparse.read_vectors(spark, encoded.file, encoded.features)
+    return svd.fit_svd(vectors, encoded.features, min(k, encoded.features))
 
 
 def singular_values(spark: SparkSession, data_dir: str, k: int = SVD_K) -> DataFrame:
-    from shopfinder.models import svd
-    rows, n, _, _, _, _ = _encoded_train(spark, data_dir)
-    model = svd.fit_svd(rows, n, min(k, n))
+    model = _fitted_svd(spark, _Encoded(spark, data_dir), k)
     data = [(i + 1, float(s)) for i, s in enumerate(model.s)]
     return spark.createDataFrame(data, "i int, sigma double")
 
 
-def _encode_job(spark: SparkSession, data_dir: str) -> tuple[str, int, int]:
-    """Runs the sparse encoding job; its output folder, feature count and class count."""
-    out = work_path(spark, "sparse-encode")
-    jobs.sparse_encode_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),
-                           io.table_path(data_dir, io.QUERIES_TABLE), out)
-    n = spark.read.parquet(f"{out}/ap_dictionary").count()
-    classes = spark.read.parquet(f"{out}/shop_dictionary").count()
-    return out, n, classes
-
-
 def reduced_scans(spark: SparkSession, data_dir: str, k: int = SVD_K) -> DataFrame:
     """The SVD job over the encoding job's training file: projected rows written as text."""
-    encoded, n, _ = _encode_job(spark, data_dir)
-    return jobs.svd_reduce_job(spark, f"{encoded}/train", k, work_path(spark, "svd-reduce"),
-                               features=n)
+    encoded = _Encoded(spark, data_dir)
+    return jobs.svd_reduce_job(spark, encoded.file, k, work_path(spark, "svd-reduce"),
+                               encoded.features, encoded.rows_path)
 
 
 def projected_queries(spark: SparkSession, data_dir: str, k: int = SVD_K) -> DataFrame:
     from shopfinder.models import svd
-    rows, n, _, _, ap_dict, q = _encoded_train(spark, data_dir)
-    model = svd.fit_svd(rows, n, min(k, n))
-    encoded_q = encode.presence_indices(q.select("row_id", "wifi_infos"), ap_dict)
-    return svd.project(encoded_q.select(F.col("row_id").alias("id"), "indices"), model, ["id"]) \
+    encoded = _Encoded(spark, data_dir)
+    queries = spark.read.parquet(encoded.rows_path).where(F.col("kind") == "query")
+    return svd.project(queries.select("id", "indices"), _fitted_svd(spark, encoded, k), ["id"]) \
         .select("id", "features")
 
 
 def _tree_run(spark: SparkSession, data_dir: str):
-    from shopfinder.models import tree
-    rows, n, classes, shop_dict, ap_dict, q = _encoded_train(spark, data_dir)
-    vectors = sparse.to_vectors(rows, n)
-    train, test = tree.split_rows(vectors, HOLDOUT_FRACTION, HOLDOUT_SEED, "id")
-    model = tree.train_tree(train, classes, TREE_DEPTH, TREE_BINS, TREE_IMPURITY)
-    return model, tree.predict(model, test), shop_dict, ap_dict, q, n, classes
+    """The encoded scans, a tree trained on one side of them, and the rows of the other side."""
+    from shopfinder.models import presence_tree, tree
+    encoded = _Encoded(spark, data_dir)
+    train, test = tree.split_rows(encoded.rows, HOLDOUT_FRACTION, HOLDOUT_SEED, "id")
+    return encoded, presence_tree.train_presence_tree(train, TREE_DEPTH, TREE_IMPURITY), test
 
 
 def tree_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree job over the encoding job's training file: holdout error of the tree."""
-    encoded, n, classes = _encode_job(spark, data_dir)
-    error, _ = jobs.tree_holdout_job(spark, f"{encoded}/train", TREE_DEPTH, TREE_BINS,
-                                     TREE_IMPURITY, HOLDOUT_FRACTION, HOLDOUT_SEED, features=n,
-                                     classes=classes)
+    encoded = _Encoded(spark, data_dir)
+    error, _ = jobs.tree_holdout_job(spark, encoded.file, TREE_DEPTH, TREE_BINS, TREE_IMPURITY,
+                                     HOLDOUT_FRACTION, HOLDOUT_SEED, encoded.rows_path)
     return error
 
 
 def tree_holdout_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    _, predictions, shop_dict, *_ = _tree_run(spark, data_dir)
-    names = shop_dict.select(F.col("idx").alias("num"), "shop_id")
-    return (predictions.select(F.col("id").alias("scan_id"), F.col("label").cast("long").alias("num"),
-                               "predicted_label")
-            .join(names, "num").withColumnRenamed("shop_id", "label")
-            .join(names.withColumnRenamed("num", "predicted_label")
-                  .withColumnRenamed("shop_id", "predicted"), "predicted_label")
-            .select("scan_id", "label", "predicted"))
+    """The tree's shop for every held-out scan, beside its true shop."""
+    from shopfinder.models.presence_tree import predict_presence
+    encoded, nodes, test = _tree_run(spark, data_dir)
+    scored = predict_presence(nodes, test).select(
+        F.col("id").alias("scan_id"), F.col("label").alias("_true"), "predicted_label")
+    scored = encoded.named(encoded.named(scored, "_true", "label"), "predicted_label", "predicted")
+    return scored.select("scan_id", "label", "predicted")
 
 
 def tree_structure(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The learned tree's nodes: id, depth, split feature, threshold and prediction."""
-    from shopfinder.models import tree
-    model, *_ = _tree_run(spark, data_dir)
-    path = work_path(spark, "tree-model")
-    model.write().overwrite().save(path)
-    stage = len(model.stages) - 1
-    nodes = spark.read.parquet(f"{path}/stages/{stage}_*/data")
-    depth = tree.tree_stage(model).depth
-    num_nodes = tree.tree_stage(model).numNodes
-    return nodes.select(
-        "id", F.col("prediction").cast("long").alias("prediction"), "impurity", "gain",
-        "leftChild", "rightChild", F.col("split.featureIndex").alias("feature"),
-        F.col("split.leftCategoriesOrThreshold").alias("left_categories_or_threshold"),
-        (F.col("leftChild") < 0).alias("is_leaf"),
-        F.lit(depth).alias("tree_depth"), F.lit(num_nodes).alias("tree_nodes"))
+    """The learned tree's nodes: their split's access point, or the shop that a leaf predicts."""
+    encoded, nodes, _ = _tree_run(spark, data_dir)
+    aps = encoded.aps.select(F.col("idx").alias("feature"), "bssid")
+    named = encoded.named(nodes.join(aps, "feature", "left"), "prediction", "shop_id")
+    return named.select("node", "level", F.col("feature").isNull().alias("is_leaf"), "bssid",
+                        "shop_id", "n", "impurity", "gain")
 
 
 def reloaded_tree_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the trained tree and of its saved copy loaded in a new session."""
-    from pyspark.ml import PipelineModel
-
-    from shopfinder.models import tree
-    model, predictions, *_ = _tree_run(spark, data_dir)
-    path = work_path(spark, "tree-model")
-    model.write().overwrite().save(path)
-    loaded = PipelineModel.read().session(spark.newSession()).load(path)
-    first = predictions.select("id", "features",
-                               F.col("predicted_label").alias("predicted_first"))
-    again = tree.predict(loaded, first)
-    return again.select(F.col("id").alias("scan_id"),
-                        F.col("predicted_first").cast("string").alias("predicted"),
-                        F.col("predicted_label").cast("string").alias("reloaded"))
+    from shopfinder.models import presence_tree
+    encoded, nodes, test = _tree_run(spark, data_dir)
+    tree_path, first_path, again_path = (
+        work_path(spark, name) for name in ("tree", "tree-answers", "reloaded-tree-answers"))
+    presence_tree.save_tree(nodes, tree_path)
+    first = presence_tree.predict_presence(nodes, test).select(
+        F.col("id").alias("scan_id"), "indices", "predicted_label")
+    encoded.named(first, "predicted_label", "predicted").write.parquet(first_path)
+    other = spark.newSession()
+    loaded = presence_tree.load_tree(other, tree_path)
+    presence_tree.predict_presence(loaded, other.read.parquet(first_path)).select(
+        "scan_id", "predicted", "predicted_label").write.parquet(again_path)
+    return encoded.named(spark.read.parquet(again_path), "predicted_label", "reloaded").select(
+        "scan_id", "predicted", "reloaded")
 
 
 def reduced_tree_holdout_error(spark: SparkSession, data_dir: str, k: int = SVD_K) -> DataFrame:
+    """Holdout error of a tree trained on the SVD job's reduced scans."""
     from pyspark.ml.functions import array_to_vector
 
-    from shopfinder.models import svd, tree
-    rows, n, classes, *_ = _encoded_train(spark, data_dir)
-    model = svd.fit_svd(rows, n, min(k, n))
-    reduced = svd.project(rows, model, ["id", "label"]).withColumn(
-        "features", array_to_vector("features"))
-    train, test = tree.split_rows(reduced, HOLDOUT_FRACTION, HOLDOUT_SEED, "id")
-    fitted = tree.train_tree(train, classes, TREE_DEPTH, TREE_BINS, TREE_IMPURITY,
-                             categorical=False)
+    from shopfinder.models import tree
+    encoded = _Encoded(spark, data_dir)
+    reduced = jobs.svd_reduce_job(spark, encoded.file, k, work_path(spark, "svd-reduce"),
+                                  encoded.features, encoded.rows_path)
+    train, test = tree.split_rows(reduced.withColumn("features", array_to_vector("features")),
+                                  HOLDOUT_FRACTION, HOLDOUT_SEED, "id")
+    fitted = tree.train_tree(train, encoded.shops.count(), TREE_DEPTH, TREE_BINS, TREE_IMPURITY)
     return tree.holdout_error(tree.predict(fitted, test)).select(
-        F.lit(model.k).alias("k"), "n_test", "n_wrong", "error")
+        F.lit(min(k, encoded.features)).alias("k"), "n_test", "n_wrong", "error")
 
 
 def tree_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tree trained on all labelled scans; predicted shop of every query row_id."""
-    from shopfinder.models import tree
-    rows, n, classes, shop_dict, ap_dict, q = _encoded_train(spark, data_dir)
-    model = tree.train_tree(sparse.to_vectors(rows, n), classes, TREE_DEPTH, TREE_BINS,
-                            TREE_IMPURITY)
-    lines = neighbours.one_line_per_row(q)
-    encoded = encode.presence_indices(lines.select("row_id", "wifi_infos"), ap_dict)
-    scored = tree.predict(model, sparse.to_vectors(encoded, n))
-    names = shop_dict.select(F.col("idx").alias("predicted_label"), "shop_id")
-    return scored.select("row_id", "predicted_label").join(names, "predicted_label") \
-        .select("row_id", "shop_id")
+    from shopfinder.models import presence_tree
+    encoded = _Encoded(spark, data_dir)
+    nodes = presence_tree.train_presence_tree(encoded.rows, TREE_DEPTH, TREE_IMPURITY)
+    lines = neighbours.one_line_per_row(_tables(spark, data_dir)[1])
+    queries = encode.presence_indices(lines.select("row_id", "wifi_infos"), encoded.aps)
+    scored = presence_tree.predict_presence(nodes, queries)
+    return encoded.named(scored, "predicted_label", "shop_id").select("row_id", "shop_id")
 
 
 # ------------------------------------------------------------------------------ streams

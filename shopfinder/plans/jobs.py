@@ -136,8 +136,9 @@ def mall_signal_matrix_job(spark: SparkSession, behavior_path: str, queries_path
     (_by_mall(malls.signal_vectors(behavior, queries, shops, vocab)).write
      .mode("overwrite").partitionBy("mall_id").parquet(vectors_path))
     vectors = spark.read.parquet(vectors_path)
-    widths = {r["mall_id"]: r["width"] for r in
-              vocab.groupBy("mall_id").agg(F.count(F.lit(1)).alias("width")).collect()}
+    sizes = vocab.groupBy("mall_id").agg(F.count(F.lit(1)).alias("width"))
+    widths = {r["mall_id"]: r["width"] or 0
+              for r in malls.mall_list(shops).join(sizes, "mall_id", "left").collect()}
 
     def write_mall(mall: str) -> None:
         one = vectors.where(F.col("mall_id") == mall)
@@ -171,39 +172,46 @@ def sparse_encode_job(spark: SparkSession, behavior_path: str, queries_path: str
 
 
 def svd_reduce_job(spark: SparkSession, input_path: str, k: int, output: str,
-                   features: int | None = None) -> DataFrame:
+                   features: int | None = None, rows_path: str | None = None) -> DataFrame:
     """Reads presence-vector text, fits a rank-k SVD, writes the projected rows as text.
 
-    ``features`` defaults to the largest index in the file.  Returns ``(id, label,
-    features)`` with ``features`` the k projected values.
+    ``features`` defaults to the largest index in the file.  ``rows_path`` names the table that
+    the file was written from, for its row ids; without it, lines are numbered.  Returns ``(id,
+    label, features)`` with ``features`` the k projected values.
     """
     from shopfinder.models import svd
-    rows = sparse.read_sparse(spark, input_path)
-    n = features or sparse.num_features(rows)
-    model = svd.fit_svd(rows, n, min(k, n))
+    lines = sparse.read_sparse(spark, input_path)
+    n = features or sparse.num_features(lines)
+    model = svd.fit_svd(sparse.read_vectors(spark, input_path, n), n, min(k, n))
+    rows = sparse.with_ids(lines, _rows_behind(spark, rows_path))
     projected = _store(svd.project(rows, model, ["id", "label"]).select("id", "label", "features"),
                        os.path.join(output, "projected"))
     sparse.write_values(projected, os.path.join(output, "vectors"))
     return projected
 
 
+def _rows_behind(spark: SparkSession, path: str | None) -> DataFrame | None:
+    """The labelled rows of an ``encoded`` table, if one is given."""
+    return None if path is None else spark.read.parquet(path).where(F.col("kind") == "train")
+
+
 def tree_holdout_job(spark: SparkSession, input_path: str, max_depth: int = 10,
                      max_bins: int = 32, impurity: str = "gini", test_fraction: float = 0.3,
-                     seed: int = 42, features: int | None = None, classes: int | None = None,
+                     seed: int = 42, rows_path: str | None = None,
                      show: bool = True) -> tuple[DataFrame, str]:
     """Trains a tree on presence-vector text with a holdout; prints the error and the tree.
 
-    Returns ``(n_test, n_wrong, error)`` and the tree's text.
+    Presence takes two bins, so any ``max_bins`` from 2 gives the same tree.  ``rows_path`` is as
+    for :func:`svd_reduce_job`.  Returns ``(n_test, n_wrong, error)`` and the tree's text.
     """
-    from shopfinder.models import tree
-    rows = sparse.read_sparse(spark, input_path)
-    n = features or sparse.num_features(rows)
-    c = classes or int(rows.agg(F.max("label")).first()[0] or 0)
-    vectors = sparse.to_vectors(rows, n)
-    train, test = tree.split_rows(vectors, test_fraction, seed, "id")
-    model = tree.train_tree(train, c, max_depth, max_bins, impurity)
-    error = tree.holdout_error(tree.predict(model, test))
-    text = tree.describe(model)
+    from shopfinder.models import presence_tree, tree
+    if max_bins < 2:
+        raise ValueError("max_bins must be at least 2")
+    rows = sparse.with_ids(sparse.read_sparse(spark, input_path), _rows_behind(spark, rows_path))
+    train, test = tree.split_rows(rows, test_fraction, seed, "id")
+    nodes = presence_tree.train_presence_tree(train, max_depth, impurity)
+    error = tree.holdout_error(presence_tree.predict_presence(nodes, test))
+    text = presence_tree.tree_text(nodes)
     if show:
         row = error.first()
         print(f"test error = {row['error']} ({row['n_wrong']} of {row['n_test']})")

@@ -101,14 +101,15 @@ def test_encode_reduce_classify(spark, small_dir, scratch, capsys):
     n = spark.read.parquet(os.path.join(out, "ap_dictionary")).count()
     train_lines = _lines(spark, os.path.join(out, "train"))
     assert len(train_lines) == encoded.where("kind = 'train'").count()
+    loaded = spark.read.format("libsvm").option("numFeatures", str(n)).load(os.path.join(out, "train"))
+    assert loaded.count() == len(train_lines)
     projected = jobs.svd_reduce_job(spark, os.path.join(out, "train"), 4,
                                     os.path.join(scratch, "svd"), features=n)
     assert projected.count() == len(train_lines)
     assert all(len(r["features"]) == 4 for r in projected.collect())
     written = _lines(spark, os.path.join(scratch, "svd", "vectors"))
-    assert len(written) == len(train_lines) and all("#" in line for line in written)
-    error, tree_text = jobs.tree_holdout_job(spark, os.path.join(out, "train"), 5, 32, "gini",
-                                             features=n)
+    assert len(written) == len(train_lines) and not any("#" in line for line in written)
+    error, tree_text = jobs.tree_holdout_job(spark, os.path.join(out, "train"), 5, 32, "gini")
     row = error.first()
     assert 0 <= row["error"] <= 1 and row["n_test"] > 0
     printed = capsys.readouterr().out
