@@ -316,26 +316,25 @@ def point_neighbours(behavior: DataFrame, queries: DataFrame, k: int = 1,
 
 # ----------------------------------------------------------------------------------- votes
 
-def majority_vote(neighbours: DataFrame) -> DataFrame:
-    """``(row_id, shop_id, score)``: the shop with most neighbours, ties to the smallest."""
-    counts = neighbours.groupBy("row_id", "shop_id").agg(F.count(F.lit(1)).alias("votes"))
-    top = counts.groupBy("row_id").agg(F.min(F.struct((-F.col("votes")).alias("neg"),
-                                                      "shop_id")).alias("b"))
-    return top.select("row_id", F.col("b.shop_id").alias("shop_id"),
-                      (-F.col("b.neg")).alias("score"))
+def majority_vote(neighbours: DataFrame, by: tuple[str, ...] = ("row_id",)) -> DataFrame:
+    """``(by..., shop_id, score)``: the shop with most neighbours, ties to the smallest."""
+    counts = neighbours.groupBy(*by, "shop_id").agg(F.count(F.lit(1)).alias("votes"))
+    top = counts.groupBy(*by).agg(F.min(F.struct((-F.col("votes")).alias("neg"),
+                                                 "shop_id")).alias("b"))
+    return top.select(*by, F.col("b.shop_id").alias("shop_id"), (-F.col("b.neg")).alias("score"))
 
 
-def weighted_vote(neighbours: DataFrame, tol: float = 1e-9) -> DataFrame:
+def weighted_vote(neighbours: DataFrame, tol: float = 1e-9,
+                  by: tuple[str, ...] = ("row_id",)) -> DataFrame:
     """Inverse-distance vote; when some neighbour is at distance 0 only those vote, weight 1."""
-    w_row = Window.partitionBy("row_id")
+    w_row = Window.partitionBy(*by)
     has_zero = F.max((F.col("d2") == 0).cast("int")).over(w_row) == 1
     weight = F.when(has_zero, F.when(F.col("d2") == 0, F.lit(1.0))).otherwise(
         1.0 / F.col("distance"))
     votes = (neighbours.withColumn("weight", weight).where(F.col("weight").isNotNull())
-             .groupBy("row_id", "shop_id").agg(F.sum("weight").alias("total")))
+             .groupBy(*by, "shop_id").agg(F.sum("weight").alias("total")))
     top = votes.withColumn("top", F.max("total").over(w_row))
     near = top.where(F.abs(F.col("top") - F.col("total"))
                      <= F.lit(tol) * F.greatest(F.abs(F.col("top")), F.abs(F.col("total"))))
-    best = near.groupBy("row_id").agg(F.min(F.struct("shop_id", "total")).alias("b"))
-    return best.select("row_id", F.col("b.shop_id").alias("shop_id"),
-                       F.col("b.total").alias("score"))
+    best = near.groupBy(*by).agg(F.min(F.struct("shop_id", "total")).alias("b"))
+    return best.select(*by, F.col("b.shop_id").alias("shop_id"), F.col("b.total").alias("score"))

@@ -8,6 +8,8 @@ under the session's checkpoint folder.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from shopfinder.operators import dictionary, encode, malls, neighbours, profiles
 from shopfinder.operators.readings import (
     connected_only, explode_readings, query_readings, train_readings,
 )
-from shopfinder.plans import evaluation, jobs, locators, reports
+from shopfinder.plans import evaluation, jobs, locators, repair, reports
 from shopfinder.session import work_path
 from shopfinder.sources import scans as io
 from shopfinder.sources import sparse
@@ -278,6 +280,28 @@ def locator_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     return out
 
 
+def locator_accuracy_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holdout accuracy of every locator per shop, beside the best that any locator reaches there."""
+    b, _, s = _tables(spark, data_dir)
+    labelled, test = evaluation.fixed_holdout(b, s)
+    truth = test.select("row_id", F.col("shop_id").alias("true_shop")).distinct()
+    parts = [evaluation.accuracy(answers, truth, ["true_shop"]).select(
+        F.col("true_shop").alias("shop_id"), F.lit(name).alias("locator"), "n", "correct", "accuracy")
+        for name, answers in all_locators(labelled, test.drop("shop_id")).items()]
+    return reduce(DataFrame.unionByName, parts).withColumn(
+        "best_accuracy", F.max("accuracy").over(Window.partitionBy("shop_id")))
+
+
+def point_accuracy_by_k(spark: SparkSession, data_dir: str, most: int = 20) -> DataFrame:
+    """Holdout accuracy of the coordinate locators for every k up to ``most``, from one search."""
+    b, _, s = _tables(spark, data_dir)
+    labelled, test = evaluation.fixed_holdout(b, s)
+    truth = test.select("row_id", F.col("shop_id").alias("true_shop")).distinct()
+    path = work_path(spark, "point-neighbours")
+    neighbours.point_neighbours(labelled, test.drop("shop_id"), most).write.parquet(path)
+    return evaluation.accuracy_by_k(spark.read.parquet(path), truth, most)
+
+
 def cooccurrence_accuracy_by_mall(spark: SparkSession, data_dir: str) -> DataFrame:
     """Co-occurrence accuracy on the fixed holdout, per mall of the test scans' shops."""
     b, _, s = _tables(spark, data_dir)
@@ -320,6 +344,21 @@ def estimated_aps_by_mall(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.approx_distinct_aps_by_mall(b, s)
 
 
+def scans_with_problems(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaning job: clean and damaged scans written apart, every row's problems returned."""
+    return repair.clean_scans_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),
+                                  io.table_path(data_dir, io.QUERIES_TABLE),
+                                  work_path(spark, "clean-scans"))
+
+
+def found_malls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The mall-filling job: malls of unlisted shops and of queries sent without one."""
+    return repair.fill_malls_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),
+                                 io.table_path(data_dir, io.QUERIES_TABLE),
+                                 io.table_path(data_dir, io.SHOPS_TABLE),
+                                 work_path(spark, "fill-malls"))
+
+
 # ------------------------------------------------------------------------ mall features
 
 def scans_with_malls(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -545,13 +584,22 @@ def streamed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings_stream.read_readings_table(spark, output)
 
 
-def streamed_cooccurrence_answers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Query scans read as a stream and located by co-occurrence, answers upserted."""
+def _streamed_answers(spark: SparkSession, data_dir: str, method: str) -> DataFrame:
     from shopfinder.streaming import locate_stream
     b, _, _ = _tables(spark, data_dir)
     output = work_path(spark, "stream-answers")
-    query = locate_stream.start_cooccurrence_stream(
+    query = locate_stream.start_locate_stream(
         spark, b, io.table_files(data_dir, io.QUERIES_TABLE), output,
-        work_path(spark, "stream-answers-checkpoint"), work_path(spark, "stream-profile"))
+        work_path(spark, "stream-answers-checkpoint"), work_path(spark, "stream-profile"), method)
     query.awaitTermination()
     return locate_stream.read_answers(spark, output)
+
+
+def streamed_cooccurrence_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query scans read as a stream and located by co-occurrence, answers upserted."""
+    return _streamed_answers(spark, data_dir, "cooccurrence")
+
+
+def streamed_likelihood_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query scans read as a stream and located by the normalised share score, answers upserted."""
+    return _streamed_answers(spark, data_dir, "likelihood")

@@ -128,6 +128,23 @@ def locate_cooccurrence(behavior: DataFrame, queries: DataFrame,
     return _answer_in_mall(queries, winners, _mall_fallback(queries, prof, shops), zero, zero)
 
 
+def pick_likeliest(matched: DataFrame) -> DataFrame:
+    """Best shop per row_id by the normalised share score.
+
+    ``matched`` has a row per AP that a query and a shop share: ``(row_id, shop_id, n, q_size,
+    total, width)``.
+    """
+    pairs = matched.groupBy("row_id", "shop_id").agg(
+        F.sum("n").alias("num"),
+        F.first("q_size").alias("q_size"), F.first("total").alias("total"),
+        F.first("width").alias("width"))
+    den = F.col("total") * F.least(F.col("q_size"), F.col("width"))
+    top = pairs.groupBy("row_id").agg(
+        best_fraction(F.col("num"), den, F.col("shop_id")).alias("b"))
+    return top.select("row_id", F.col("b.shop_id").alias("shop_id"),
+                      (F.col("b.num") / F.col("b.den")).alias("score"))
+
+
 def locate_likelihood(behavior: DataFrame, queries: DataFrame,
                       shops: DataFrame | None = None) -> DataFrame:
     """Shop maximising ``sum n(s,b) / (N(s) * min(|Q|, |W(s)|))``, compared as exact fractions.
@@ -144,15 +161,7 @@ def locate_likelihood(behavior: DataFrame, queries: DataFrame,
     else:
         joined = _in_mall_pairs(qa, prof_t, queries, shops)
     matched = _by_row(joined.select("row_id", "shop_id", "n", "q_size", "total", "width"))
-    pairs = matched.groupBy("row_id", "shop_id").agg(
-        F.sum("n").alias("num"),
-        F.first("q_size").alias("q_size"), F.first("total").alias("total"),
-        F.first("width").alias("width"))
-    den = F.col("total") * F.least(F.col("q_size"), F.col("width"))
-    top = pairs.groupBy("row_id").agg(
-        best_fraction(F.col("num"), den, F.col("shop_id")).alias("b"))
-    winners = top.select("row_id", F.col("b.shop_id").alias("shop_id"),
-                         (F.col("b.num") / F.col("b.den")).alias("score"))
+    winners = pick_likeliest(matched)
     if shops is None:
         fallback = prof.agg(F.min("shop_id")).scalar()
         return answer_all(queries, winners, fallback, F.lit(0.0))

@@ -74,12 +74,13 @@ QUALITY_CHECKS = ["rows", "null_wifi", "trailing_separator", "bad_token", "flag_
                   "repeat_key"]
 
 
-def _quality(df: DataFrame, table: str, key: str) -> DataFrame:
+def input_checks() -> dict[str, Column]:
+    """Per input rule, whether a scan row breaks it; null counts as no."""
     wifi = F.col("wifi_infos")
     pieces = F.filter(F.split(wifi, ";"), lambda p: p != F.lit(""))
     fields = F.transform(pieces, lambda p: F.split(p, r"\|"))
     firsts = F.transform(fields, lambda f: F.get(f, 0))
-    checks = {
+    return {
         "null_wifi": wifi.isNull() | (wifi == ""),
         "trailing_separator": wifi.endswith(";"),
         "bad_token": F.exists(fields, lambda f: (F.size(f) != 3) | ~F.coalesce(
@@ -93,6 +94,10 @@ def _quality(df: DataFrame, table: str, key: str) -> DataFrame:
         | parse_stamp(F.col("time_stamp")).isNull(),
         "null_coordinates": F.col("longitude").isNull() | F.col("latitude").isNull(),
     }
+
+
+def _quality(df: DataFrame, table: str, key: str) -> DataFrame:
+    checks = input_checks()
     aggs = [F.count(F.lit(1)).alias("rows")]
     aggs += [F.sum(F.coalesce(c, F.lit(False)).cast("int")).cast("long").alias(name)
              for name, c in checks.items()]

@@ -1,8 +1,8 @@
-"""Streaming co-occurrence locator: query scans arrive as files, answers are upserted.
+"""Streaming locators: query scans arrive as files, answers are upserted.
 
 Plan:
 
-* The shop profile n(s, b) is built once from the static labelled scans and written as a
+* The shop profile (reading counts and totals) is built once from the static labelled scans and written as a
   table, so micro-batches join a stored table instead of re-reading every labelled scan.
 * Query lines are reduced to their distinct APs and pooled per ``row_id`` by a streaming
   aggregate (``collect_set`` in ``update`` mode).  Its state lives in the checkpointed state
@@ -26,33 +26,43 @@ from shopfinder import schemas
 from shopfinder.functions.wifi import distinct_bssids
 from shopfinder.operators import profiles
 from shopfinder.operators.readings import train_readings
-from shopfinder.plans.locators import pick_max
+from shopfinder.plans.locators import pick_likeliest, pick_max
 from shopfinder.streaming.readings_stream import scan_stream
 
 BATCH_COLUMN = "batch_id"
 
 
 def write_profile(behavior: DataFrame, path: str) -> DataFrame:
-    """Writes the co-occurrence profile ``(shop_id, bssid, n)`` and returns it read back."""
-    profiles.count_profile(train_readings(behavior)).write.mode("overwrite").parquet(path)
+    """Writes ``(shop_id, bssid, n, total, width)`` per shop and AP and returns it read back."""
+    counts = profiles.count_profile(train_readings(behavior))
+    counts.join(profiles.shop_totals(counts), "shop_id").write.mode("overwrite").parquet(path)
     return behavior.sparkSession.read.parquet(path)
 
 
-def score_pooled(pooled: DataFrame, profile: DataFrame, fallback_shop: str | None) -> DataFrame:
+def _most_readings(matched: DataFrame) -> DataFrame:
+    return pick_max(matched.groupBy("row_id", "shop_id").agg(F.sum("n").alias("score")), "score")
+
+
+# How a batch's matched readings become winners, and the type of their score.
+SCORES = {"cooccurrence": (_most_readings, "long"), "likelihood": (pick_likeliest, "double")}
+
+
+def score_pooled(pooled: DataFrame, profile: DataFrame, fallback_shop: str | None,
+                 method: str = "cooccurrence") -> DataFrame:
     """``(row_id, shop_id, score)`` for rows ``(row_id, aps)`` of complete pooled AP sets."""
-    pairs = pooled.select("row_id", F.explode("aps").alias("bssid")).join(profile, "bssid")
-    scores = pairs.groupBy("row_id", "shop_id").agg(F.sum("n").alias("score"))
-    winners = pick_max(scores, "score")
+    pick, score_type = SCORES[method]
+    winners = pick(pooled.select("row_id", F.size("aps").alias("q_size"), F.explode("aps").alias("bssid"))
+                   .join(profile, "bssid"))
     return (pooled.select("row_id").join(winners, "row_id", "left")
             .select("row_id", F.coalesce(F.col("shop_id"), F.lit(fallback_shop)).alias("shop_id"),
-                    F.coalesce(F.col("score"), F.lit(0).cast("long")).alias("score")))
+                    F.coalesce(F.col("score"), F.lit(0).cast(score_type)).alias("score")))
 
 
-def start_cooccurrence_stream(spark: SparkSession, behavior: DataFrame, source: str,
-                              output: str, checkpoint: str, profile_path: str,
-                              fmt: str = "parquet", max_files_per_trigger: int | None = None,
-                              available_now: bool = True):
-    """Starts the stream that upserts co-occurrence answers of arriving query scans."""
+def start_locate_stream(spark: SparkSession, behavior: DataFrame, source: str, output: str,
+                        checkpoint: str, profile_path: str, method: str = "cooccurrence",
+                        fmt: str = "parquet", max_files_per_trigger: int | None = None,
+                        available_now: bool = True):
+    """Starts the stream that upserts ``method``'s answers (see ``SCORES``) of arriving query scans."""
     profile = write_profile(behavior, profile_path)
     fallback = profile.agg(F.min("shop_id")).first()[0]
     lines = scan_stream(spark, source, schemas.QUERIES, fmt, max_files_per_trigger)
@@ -61,8 +71,13 @@ def start_cooccurrence_stream(spark: SparkSession, behavior: DataFrame, source:
               .groupBy("row_id").agg(F.collect_set("bssid").alias("aps")))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        answers = score_pooled(batch, profile, fallback)
-        answers.write.mode("overwrite").parquet(os.path.join(output, f"{BATCH_COLUMN}={batch_id}"))
+        # The batch is read twice; kept, its stateful aggregate runs once.
+        batch.persist()
+        try:
+            score_pooled(batch, profile, fallback, method).write.mode("overwrite").parquet(
+                os.path.join(output, f"{BATCH_COLUMN}={batch_id}"))
+        finally:
+            batch.unpersist()
 
     writer = (pooled.writeStream.outputMode("update").foreachBatch(upsert)
               .option("checkpointLocation", checkpoint))

@@ -62,24 +62,27 @@ def test_readings_stream_is_exactly_once_across_restart(spark, odd_dir, folders)
     assert _rows(got) == _rows(train_readings(behavior))
 
 
-def test_cooccurrence_stream_pools_lines_across_batches(spark, odd_dir, folders):
+@pytest.mark.parametrize("method, locate", [("cooccurrence", locators.locate_cooccurrence),
+                                            ("likelihood", locators.locate_likelihood)])
+def test_locate_stream_pools_lines_across_batches(spark, odd_dir, folders, method, locate):
     behavior, queries, _ = load_tables(spark, odd_dir)
     staged = _split(table_path(odd_dir, QUERIES_TABLE), folders["staging"], 4)
     source = os.path.join(folders["source"], "*.parquet")
     profile = os.path.join(folders["state"], "profile")
     checkpoint = os.path.join(folders["state"], "checkpoint")
     _publish(staged[:1], folders["source"])
-    first = locate_stream.start_cooccurrence_stream(
-        spark, behavior, source, folders["sink"], checkpoint, profile, max_files_per_trigger=1)
+    first = locate_stream.start_locate_stream(
+        spark, behavior, source, folders["sink"], checkpoint, profile, method,
+        max_files_per_trigger=1)
     first.awaitTermination()
     _publish(staged[1:], folders["source"])
     for _ in range(2):
-        again = locate_stream.start_cooccurrence_stream(
-            spark, behavior, source, folders["sink"], checkpoint, profile,
+        again = locate_stream.start_locate_stream(
+            spark, behavior, source, folders["sink"], checkpoint, profile, method,
             max_files_per_trigger=1)
         again.awaitTermination()
     batches = {r[0] for r in spark.read.parquet(folders["sink"]).select("batch_id").distinct()
                .collect()}
     assert len(batches) == 4
     got = locate_stream.read_answers(spark, folders["sink"])
-    assert _rows(got) == _rows(locators.locate_cooccurrence(behavior, queries))
+    assert _rows(got) == _rows(locate(behavior, queries))
