@@ -7,9 +7,11 @@ before they leave the task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shopfinder.operators.numbering import number_in_order
+
 
 def count_profile(train: DataFrame) -> DataFrame:
     """``(shop_id, bssid, n)``: readings of each AP in each shop, repeats counted."""
@@ -42,17 +44,19 @@ def signal_profile(train: DataFrame) -> DataFrame:
             .groupBy("shop_id", "bssid").agg(F.avg("rssi").alias("mean_rssi")))
 
 
+def weakest_first(profile: DataFrame) -> DataFrame:
+    """Adds ``rank``: the AP's place in its shop by mean signal, weakest first."""
+    return number_in_order(profile, "shop_id", [F.col("mean_rssi"), F.col("bssid")], "rank")
+
+
+def strongest_first(profile: DataFrame) -> DataFrame:
+    """Adds ``rank_desc``: the AP's place in its shop by mean signal, strongest first."""
+    return number_in_order(profile, "shop_id", [F.col("mean_rssi").desc(), F.col("bssid")], "rank_desc")
+
+
 def shop_ap_ranks(train: DataFrame) -> DataFrame:
     """``(shop_id, bssid, mean_rssi, rank, rank_desc)``: weakest-first and strongest-first ranks."""
-    prof = signal_profile(train)
-    shop = Window.partitionBy("shop_id")
-    return prof.select(
-        "shop_id", "bssid", "mean_rssi",
-        F.row_number().over(shop.orderBy(F.col("mean_rssi").asc(), F.col("bssid").asc()))
-        .cast("long").alias("rank"),
-        F.row_number().over(shop.orderBy(F.col("mean_rssi").desc(), F.col("bssid").asc()))
-        .cast("long").alias("rank_desc"),
-    )
+    return strongest_first(weakest_first(signal_profile(train)))
 
 
 def profiled_shops(train: DataFrame, with_signal: bool = False) -> DataFrame:

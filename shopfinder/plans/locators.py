@@ -172,9 +172,12 @@ def locate_likelihood(behavior: DataFrame, queries: DataFrame,
 def _rank_terms(behavior: DataFrame, queries: DataFrame, mode: str) -> DataFrame:
     """``(row_id, shop_id, h, rank)`` for every AP of a query list that the shop knows."""
     train = train_readings(behavior).where(F.col("rssi").isNotNull())
-    ranks = profiles.shop_ap_ranks(train)
-    shop_rank = "rank" if mode == LITERAL else "rank_desc"
-    shop_side = ranks.select("shop_id", "bssid", F.col(shop_rank).alias("rank"))
+    profile = profiles.signal_profile(train)
+    if mode == LITERAL:
+        shop_side = profiles.weakest_first(profile)
+    else:
+        shop_side = profiles.strongest_first(profile).withColumnRenamed("rank_desc", "rank")
+    shop_side = shop_side.select("shop_id", "bssid", "rank")
     q = query_readings(queries).where(F.col("rssi").isNotNull())
     agg = F.sum("rssi") if mode == LITERAL else F.avg("rssi")
     q_sig = (q.select(F.col("id").alias("row_id"), "bssid", "rssi").repartition("row_id")
