@@ -23,16 +23,21 @@ from pyspark.sql import functions as F
 from shopfinder.llm.common import FILTER_BITS, filter_words, read_table, slot_of, stored
 
 WORD = re.compile(r"\w+")
-#: Masks over ten words that compare six each.
-MASKS = ("1110100101", "1100101011", "1011011001", "1001110110")
-SPAN = len(MASKS[0])
-#: Passages of fewer words say too little; those shorter than a mask are compared word for word.
+#: Masks that compare six words each.  Wherever 2 of 10 or 3 of 15 words are replaced, one of them
+#: still fits.  Longer passages can be cut into pieces of these lengths, so a passage of ten or more
+#: words with at most a fifth of them replaced always has a seed that matches.
+MASKS = ("1101111", "11101101", "110101011", "1000011111", "11110011")
+SPAN = 10
+#: Passages of fewer words say too little.
 MIN_PASSAGE_WORDS = 5
+#: Words that the seeds of passages shorter than ``SPAN`` compare at least.
+SHORT_SEED_WORDS = 4
 #: Matching words that make an overlap, or four fifths of a shorter passage.
 MIN_MATCHES = 10
-#: A replaced word costs as much as so many matching ones earn: overlaps match in 4 of 5 words.
+#: A replaced word costs as much as so many matching ones earn: parts of a passage match in more
+#: than 4 of 5 words.
 MISMATCH_COST = 4
-#: Words kept on each side of a run of hits.
+#: Words kept on each side of a run of hits, or the longest passage's if that has more.
 REACH = 64
 
 
@@ -45,9 +50,14 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def seed_shapes(short_lengths: list[int]) -> list[tuple[int, list[int]]]:
-    """``(span, compared positions)`` of the masks and of whole passages of the given lengths."""
-    return [(SPAN, [i for i, c in enumerate(m) if c == "1"]) for m in MASKS] + [
-        (n, list(range(n))) for n in sorted(short_lengths)]
+    """``(span, compared positions)`` of the masks, then of whole passages of the given lengths.
+
+    Each shape of a short passage leaves out some neighbouring words, and together they leave out
+    every word once, so one of them fits whichever word was replaced.
+    """
+    return [(len(m), [i for i, c in enumerate(m) if c == "1"]) for m in MASKS] + [
+        (n, [i for i in range(n) if not at <= i < at + n - SHORT_SEED_WORDS])
+        for n in sorted(short_lengths) for at in range(0, n, n - SHORT_SEED_WORDS)]
 
 
 def seeds(words: np.ndarray, shape: tuple[int, list[int]], number: int) -> np.ndarray:
@@ -82,7 +92,7 @@ def passage_seeds(passages: DataFrame, shapes: list[tuple[int, list[int]]]) -> D
             for key, passage in zip(rows["passage_id"], rows["passage"]):
                 words = np.frombuffer(passage, np.uint64)
                 for number, shape in enumerate(shapes):
-                    if shape[0] == SPAN or shape[0] == len(words):
+                    if number < len(MASKS) or shape[0] == len(words):
                         found = seeds(words, shape, number)
                         yield pd.DataFrame({"passage_id": key, "at": np.arange(len(found)),
                                             "seed": found.view(np.int64)})
@@ -92,8 +102,11 @@ def passage_seeds(passages: DataFrame, shapes: list[tuple[int, list[int]]]) -> D
 
 
 def suspect_regions(documents: DataFrame, key: str, shapes: list[tuple[int, list[int]]],
-                    bitmap: list[int]) -> DataFrame:
-    """Stretches of the documents whose seeds may be the benchmark's, with those seeds."""
+                    bitmap: list[int], reach: int) -> DataFrame:
+    """Stretches of the documents whose seeds may be the benchmark's, with those seeds.
+
+    They hold ``reach`` more words on each side, as far as the document goes.
+    """
     shared = documents.sparkSession.sparkContext.broadcast(
         np.array(bitmap, np.int64).view(np.uint64))
     low, bits = np.uint64(63), np.uint64(FILTER_BITS - 1)
@@ -119,13 +132,13 @@ def suspect_regions(documents: DataFrame, key: str, shapes: list[tuple[int, list
                 at, value, doc = (np.concatenate(x) for x in zip(*found))
                 order = np.argsort(at, kind="stable")
                 at, value, doc = at[order], value[order], doc[order]
-                new = np.flatnonzero((np.diff(at, prepend=-1 << 40) > REACH)
+                new = np.flatnonzero((np.diff(at, prepend=-1 << 40) > reach)
                                      | (np.diff(doc, prepend=-1) > 0))
                 rows = []
                 for a, b in zip(new, [*new[1:], len(at)]):
                     begin = int(ends[doc[a] - 1]) if doc[a] else 0
-                    left = max(begin, int(at[a]) - REACH)
-                    right = min(int(ends[doc[a]]), int(at[b - 1]) + SPAN + REACH)
+                    left = max(begin, int(at[a]) - reach)
+                    right = min(int(ends[doc[a]]), int(at[b - 1]) + SPAN + reach)
                     made += 1
                     rows.append((part.column(0)[int(doc[a])].as_py(), made, left - begin,
                                  words[left:right].tobytes(), value[a:b], at[a:b] - left))
@@ -142,13 +155,19 @@ def suspect_regions(documents: DataFrame, key: str, shapes: list[tuple[int, list
 
 
 def overlap(words: np.ndarray, passage: np.ndarray, shift: int) -> tuple[int, int, int]:
-    """``(matches, words, first place)`` of the best stretch at one alignment of the two."""
+    """``(matches, words, first place)`` of the best stretch at one alignment of the two.
+
+    If that stretch is too short, but four fifths of the whole passage's words are equal, the
+    whole alignment counts.
+    """
     first, last = max(0, -shift), min(len(passage), len(words) - shift)
     same = passage[first:last] == words[first + shift:last + shift]
     total = np.r_[0, np.cumsum(np.where(same, 1, -MISMATCH_COST))]
     gain = total - np.minimum.accumulate(total)
     end = int(gain.argmax())
     begin = int(total[:end + 1].argmin())
+    if same[begin:end].sum() < MIN_MATCHES and 5 * same.sum() >= 4 * len(passage):
+        begin, end = 0, len(same)
     return int(same[begin:end].sum()), end - begin, first + shift + begin
 
 
@@ -163,14 +182,14 @@ def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame,
     documents of one key are reported as one.
     """
     passages = stored(passage_table(benchmark), "passages")
-    lengths = [r[0] for r in passages.select((F.octet_length("passage") / 8).cast("int"))
-               .where(F.octet_length("passage") < 8 * SPAN).distinct().collect()]
-    shapes = seed_shapes(lengths)
+    length = (F.octet_length("passage") / 8).cast("int")
+    short, longest = passages.agg(F.collect_set(F.when(length < SPAN, length)), F.max(length)).first()
+    shapes = seed_shapes(short)
     own = stored(passage_seeds(passages, shapes), "passage-seeds")
     slots = own.select(F.explode(F.array(slot_of(F.col("seed")),
                                          slot_of(F.shiftright("seed", 24)))).alias("slot"))
-    regions = stored(suspect_regions(documents, key, shapes, filter_words(slots, "slot")),
-                     "suspect-regions")
+    regions = stored(suspect_regions(documents, key, shapes, filter_words(slots, "slot"),
+                                     max(REACH, longest or 0)), "suspect-regions")
     hits = regions.select("region", F.explode(F.arrays_zip("seeds", "places")).alias("hit"))
     aligned = (hits.select("region", F.col("hit.seeds").alias("seed"), F.col("hit.places"))
                .join(own, "seed")
