@@ -1,7 +1,7 @@
 """Personal data and the words that give it away, found and removed with DataFrame functions.
 
-E-mail addresses, IP addresses, card and phone numbers are matched by pattern.  A word near such
-an entity may reveal it as well.  Over the whole corpus, a word's disclosure is the share of the
+E-mail addresses, IP addresses, card and phone numbers are matched by pattern.  A word in
+the same text may reveal such an entity as well.  Over the whole corpus, a word's disclosure is the share of the
 entity's information that the word carries: their pointwise mutual information over the
 entity's own information, so 1 says that the word never occurs without the entity.  Words above a
 threshold are replaced wherever they occur, and those that reveal an entity nearly fully are
@@ -23,10 +23,8 @@ PATTERNS = {
     "card": r"[0-9](?:[\x20-]?[0-9])++",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
-#: Characters on each side of an entity that are its context.
-CONTEXT_CHARS = 80
-#: Different contexts in which word and entity must meet; copies of a text count once here.
-LEAST_CONTEXTS = 3
+#: Different texts in which word and entity must meet; copies of a text count once here.
+LEAST_TEXTS = 3
 LEAST_WORD_CHARS = 3
 #: Disclosure from which a word is generalised, and from which it is removed.
 GENERALISED = 0.8
@@ -106,35 +104,54 @@ def _document_key(text: str = "text") -> list[Column]:
             F.xxhash64(text).alias("_text")]
 
 
+def _rewritten(text: Column, cuts: Column) -> Column:
+    """The text with every cut, a struct of start, end and ``by`` in order of place, replaced.
+
+    Where cuts overlap, the first one stands and the others only lengthen it.
+    """
+
+    def write(state: Column, cut: Column) -> Column:
+        kept = F.substring(text, state["at"] + 1, cut["start"] - state["at"])
+        new = F.array(F.when(cut["start"] >= state["at"], F.concat(kept, cut["by"])).otherwise(""))
+        return F.struct(F.greatest(state["at"], cut["end"]).alias("at"),
+                        F.concat(state["parts"], new).alias("parts"))
+
+    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
+    return F.aggregate(cuts, start, write, lambda s: F.concat(
+        F.array_join(s["parts"], ""), F.substring(text, s["at"] + 1, F.length(text))))
+
+
 def revealing_pairs(documents: DataFrame, total: int) -> DataFrame:
     """``(entity, word, together, entity_share)`` of words that may reveal an entity.
 
-    ``documents`` has ``text`` and ``_spans``.  ``together`` counts meetings in the corpus.  A
-    word's meetings with all entities already bound how telling it can be, so common words are
-    ruled out here without counting them in all texts.
+    ``documents`` has ``doc_id``, ``text`` and ``_spans``; ``total`` is the number of different
+    ones.  ``together`` counts documents that hold both, the word outside of personal data.  A
+    word's meetings with all entities rule out common words without counting them in all texts.
     """
-    text = F.coalesce(F.col("text"), F.lit(""))
-    near = documents.where(F.size("_spans") > 0).select(
-        text.alias("text"), F.explode("_spans").alias("s"))
-    begin = F.greatest(F.col("s.start") - CONTEXT_CHARS, F.lit(0))
-    before = F.substring(F.col("text"), begin + 1, F.col("s.start") - begin)
-    after = F.substring(F.col("text"), F.col("s.end") + 1, F.lit(CONTEXT_CHARS))
-    # The outermost word on each side may be cut off, so it isn't read.
-    words = F.concat(F.slice(F.split(before, NOT_WORD), 2, CONTEXT_CHARS),
-                     F.reverse(F.slice(F.reverse(F.split(after, NOT_WORD)), 2, CONTEXT_CHARS)))
-    words = F.array_sort(F.array_distinct(F.transform(
-        F.filter(words, lambda w: F.length(w) >= LEAST_WORD_CHARS), F.lower)))
-    value = F.when(F.col("s.kind").isin("card", "phone"), _digits(F.col("s.value"))).otherwise(
-        F.lower("s.value"))
-    contexts = near.select(F.concat_ws(":", "s.kind", value).alias("entity"), words.alias("words")) \
-        .groupBy("entity", "words").agg(F.count(F.lit(1)).alias("n"))
-    contexts = stored(contexts, "contexts")
-    entities = contexts.groupBy("entity").agg((F.sum("n") / F.lit(max(1, total))).alias("entity_share"))
-    pairs = (contexts.select("entity", "n", F.explode("words").alias("word"))
+    def named(span: Column) -> Column:
+        value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(
+            F.lower(span["value"]))
+        return F.concat_ws(":", span["kind"], value)
+
+    gaps = F.array_sort(F.transform("_spans", lambda s: F.struct(
+        s["start"].alias("start"), s["end"].alias("end"), F.lit(" ").alias("by"))))
+    words = F.filter(F.split(_rewritten(F.col("text"), gaps), NOT_WORD),
+                     lambda w: F.length(w) >= LEAST_WORD_CHARS)
+    holding = stored(documents.where(F.size("_spans") > 0).select(
+        *_document_key(), F.array_distinct(F.transform("_spans", named)).alias("entities"),
+        F.array_distinct(F.transform(words, F.lower)).alias("words")), "texts-with-entities")
+    copies = holding.select("_doc", "_text").distinct().groupBy("_text").agg(F.count(F.lit(1)).alias("n"))
+    entities = holding.select("_text", F.explode("entities").alias("entity")).distinct().join(copies, "_text")
+    words = holding.select("_text", F.explode("words").alias("word")).distinct().join(copies, "_text")
+    shares = (entities.groupBy("entity")
+              .agg((F.sum("n") / F.lit(max(1, total))).alias("entity_share"), F.count(F.lit(1)).alias("texts"))
+              .where(F.col("texts") >= LEAST_TEXTS).drop("texts"))
+    pairs = (words.join(entities.drop("n").join(shares.select("entity"), "entity"), "_text")
              .groupBy("entity", "word")
-             .agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("contexts")))
+             .agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("texts"))
+             .where(F.col("texts") >= LEAST_TEXTS))
     met = pairs.groupBy("word").agg(F.sum("together").alias("met"))
-    return (pairs.where(F.col("contexts") >= LEAST_CONTEXTS).join(met, "word").join(entities, "entity")
+    return (pairs.join(met, "word").join(shares, "entity")
             .where(_disclosure(F.col("together") / F.col("met"), F.col("entity_share")) >= GENERALISED)
             .select("entity", "word", "together", "entity_share"))
 
@@ -150,7 +167,8 @@ def revealing_words(documents: DataFrame) -> DataFrame:
 
     ``documents`` has ``doc_id``, ``text`` and ``_spans``.
     """
-    pairs = stored(revealing_pairs(documents, documents.count()), "revealing-pairs")
+    total = documents.select(*_document_key()).distinct().count()
+    pairs = stored(revealing_pairs(documents, total), "revealing-pairs")
     hashed = F.xxhash64("word")
     slots = pairs.select(F.explode(F.array(
         slot_of(hashed, WORD_SLOTS), slot_of(F.shiftright(hashed, 24), WORD_SLOTS))).alias("slot"))
@@ -215,18 +233,10 @@ def sanitise(documents: DataFrame) -> DataFrame:
         F.when(s["disclosure"] >= REMOVED, "").otherwise("[WORD]").alias("by")))
     cuts = spans.select("_doc", "_text", F.array_sort(F.concat(replaced, terms)).alias("_cuts"))
 
-    def write(state: Column, cut: Column) -> Column:
-        kept = F.substring(F.col("text"), state["at"] + 1, cut["start"] - state["at"])
-        new = F.array(F.when(cut["start"] >= state["at"], F.concat(kept, cut["by"])).otherwise(""))
-        return F.struct(F.greatest(state["at"], cut["end"]).alias("at"),
-                        F.concat(state["parts"], new).alias("parts"))
-
-    start = F.struct(F.lit(0).alias("at"), F.expr("cast(array() as array<string>)").alias("parts"))
-    done = F.aggregate("_cuts", start, write, lambda s: F.concat(
-        F.array_join(s["parts"], ""), F.substring(F.col("text"), s["at"] + 1, F.length("text"))))
     doc, text = _document_key()
     return (documents.withColumns({"_doc": doc, "_text": text}).join(cuts, ["_doc", "_text"], "left")
-            .withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(done))
+            .withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(
+                _rewritten(F.col("text"), F.col("_cuts"))))
             .select(*documents.columns))
 
 

@@ -53,6 +53,21 @@ def test_revealing_words_are_replaced(spark):
     assert rows[208]["text"] is None and rows[209]["text"] == ""
 
 
+def test_names_far_away_and_at_the_ends(spark):
+    rng = random.Random(3)
+    words = [a + b for a in ("nor", "sou", "riv", "sto", "gre") for b in ("th", "er", "ne", "en", "ly")]
+    filler = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    texts = [f"Zephyrine {filler(60)} jo@made.example" for _ in range(4)]
+    texts += [f"Quillon al@made.example {name}" for name in ("north", "south", "river", "stone")]
+    texts += [filler(18) for _ in range(200)]
+    rows = {r["doc_id"]: r["text"] for r in sanitise(documents(spark, texts)).collect()}
+    assert [rows[i] for i in range(1, 5)] == [
+        t.replace("Zephyrine", "").replace("jo@made.example", "[EMAIL]") for t in texts[:4]]
+    assert [rows[i] for i in range(5, 9)] == [
+        t.replace("Quillon", "").replace("al@made.example", "[EMAIL]") for t in texts[4:8]]
+    assert [rows[i] for i in range(9, 209)] == texts[8:]
+
+
 def test_no_documents(spark):
     assert personal_spans(documents(spark, [])).collect() == []
     assert sanitise(documents(spark, [])).collect() == []
