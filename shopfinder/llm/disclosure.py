@@ -125,8 +125,9 @@ def revealing_pairs(documents: DataFrame, total: int) -> DataFrame:
     """``(entity, word, together, entity_share)`` of words that may reveal an entity.
 
     ``documents`` has ``doc_id``, ``text`` and ``_spans``; ``total`` is the number of different
-    ones.  ``together`` counts documents that hold both, the word outside of personal data.  A
-    word's meetings with all entities rule out common words without counting them in all texts.
+    ones.  ``together`` counts documents that hold both, the word outside of personal data.  A word
+    is in no fewer documents than those where it meets any entity, which bounds how telling it can
+    be, so many common words are ruled out here without counting them in all texts.
     """
     def named(span: Column) -> Column:
         value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(
@@ -150,7 +151,7 @@ def revealing_pairs(documents: DataFrame, total: int) -> DataFrame:
              .groupBy("entity", "word")
              .agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("texts"))
              .where(F.col("texts") >= LEAST_TEXTS))
-    met = pairs.groupBy("word").agg(F.sum("together").alias("met"))
+    met = words.groupBy("word").agg(F.sum("n").alias("met"))
     return (pairs.join(met, "word").join(shares, "entity")
             .where(_disclosure(F.col("together") / F.col("met"), F.col("entity_share")) >= GENERALISED)
             .select("entity", "word", "together", "entity_share"))

@@ -68,6 +68,17 @@ def test_names_far_away_and_at_the_ends(spark):
     assert [rows[i] for i in range(9, 209)] == texts[8:]
 
 
+def test_a_name_beside_several_entities(spark):
+    rng = random.Random(6)
+    words = [a + b for a in ("nor", "sou", "riv", "sto", "gre") for b in ("th", "er", "ne", "en", "ly")]
+    filler = lambda: " ".join(rng.choice(words) for _ in range(18))
+    footer = "Zephyrine jo@made.example +1 222 555 0100 10.0.0.1"
+    texts = [f"{filler()} {footer}" for _ in range(20)] + [filler() for _ in range(180)]
+    rows = {r["doc_id"]: r["text"] for r in sanitise(documents(spark, texts)).collect()}
+    assert not any("Zephyrine" in t for t in rows.values())
+    assert [rows[i] for i in range(21, 201)] == texts[20:]
+
+
 def test_no_documents(spark):
     assert personal_spans(documents(spark, [])).collect() == []
     assert sanitise(documents(spark, [])).collect() == []
