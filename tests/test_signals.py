@@ -57,3 +57,15 @@ def test_signal_vectors_follow_vocabulary(spark, odd_dir):
             wanted.append([heard.get(aps[i]) if heard.get(aps[i]) is not None
                            else malls.MISSING_SIGNAL for i in range(len(aps))])
         assert list(row["signals"]) in wanted
+
+
+def test_vocabulary_is_numbered_across_tasks(spark, odd_dir):
+    vocab = malls.mall_vocabulary(*load_tables(spark, odd_dir))
+    aps = {}
+    for r in vocab.collect():
+        aps.setdefault(r["mall_id"], {})[r["idx"]] = r["bssid"]
+    assert aps
+    for own in aps.values():
+        assert [own[i] for i in range(len(own))] == sorted(own.values())
+    # A window over all of a mall's access points would sort them in one task.
+    assert "row_number" not in vocab._jdf.queryExecution().toString()
