@@ -67,6 +67,14 @@ def filter_words(slots: DataFrame, slot: str, bits: int = FILTER_BITS) -> list[i
     return words
 
 
+def spare_name(table: DataFrame, wished: str) -> str:
+    """``wished``, lengthened until no column of ``table`` has that name in any case."""
+    taken = {name.lower() for name in table.columns}
+    while wished.lower() in taken:
+        wished += "_"
+    return wished
+
+
 def with_row_ids(table: DataFrame, name: str = "_row") -> DataFrame:
     """Adds a number that tells rows apart, even repeated ones.
 

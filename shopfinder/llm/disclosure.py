@@ -10,10 +10,12 @@ removed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfinder.llm.common import filter_words, read_table, slot_of, stored
+from shopfinder.llm.common import filter_words, read_table, slot_of, spare_name, stored
 
 #: A match starts where the last one ended or at the start of a run, which is where the leftmost
 #: match must start; so a long run of letters or digits is read once.
@@ -25,13 +27,16 @@ PATTERNS = {
 }
 #: Different texts in which word and entity must meet; copies of a text count once here.
 LEAST_TEXTS = 3
-LEAST_WORD_CHARS = 3
 #: Disclosure from which a word is generalised, and from which it is removed.
 GENERALISED = 0.8
 REMOVED = 0.95
 NOT_WORD = r"[^\p{L}\p{N}]"
 #: Slots of the filter that picks out candidate words in the texts.
 WORD_SLOTS = 1 << 17
+#: Words of a text that are looked up side by side.
+PART_WORDS = 1000
+#: Tasks over which the places of one word are spread.
+WORD_SHARES = 16
 
 SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
@@ -124,10 +129,12 @@ def _rewritten(text: Column, cuts: Column) -> Column:
 def revealing_pairs(documents: DataFrame, total: int) -> DataFrame:
     """``(entity, word, together, entity_share)`` of words that may reveal an entity.
 
-    ``documents`` has ``doc_id``, ``text`` and ``_spans``; ``total`` is the number of different
-    ones.  ``together`` counts documents that hold both, the word outside of personal data.  A word
+    ``documents`` has ``doc_id``, ``text`` and ``_spans``; ``total`` is their number.  ``together``
+    counts documents that hold both, the word outside of personal data.  A word
     is in no fewer documents than those where it meets any entity, which bounds how telling it can
-    be, so many common words are ruled out here without counting them in all texts.
+    be, so many common words are ruled out here without counting them in all texts.  Entities that
+    occur in exactly the same texts, as in copied lists of contacts, are told by the same words, so
+    one of them stands for all.
     """
     def named(span: Column) -> Column:
         value = F.when(span["kind"].isin("card", "phone"), _digits(span["value"])).otherwise(
@@ -137,16 +144,20 @@ def revealing_pairs(documents: DataFrame, total: int) -> DataFrame:
     gaps = F.array_sort(F.transform("_spans", lambda s: F.struct(
         s["start"].alias("start"), s["end"].alias("end"), F.lit(" ").alias("by"))))
     words = F.filter(F.split(_rewritten(F.col("text"), gaps), NOT_WORD),
-                     lambda w: F.length(w) >= LEAST_WORD_CHARS)
+                     lambda w: w != "")
     holding = stored(documents.where(F.size("_spans") > 0).select(
         *_document_key(), F.array_distinct(F.transform("_spans", named)).alias("entities"),
         F.array_distinct(F.transform(words, F.lower)).alias("words")), "texts-with-entities")
-    copies = holding.select("_doc", "_text").distinct().groupBy("_text").agg(F.count(F.lit(1)).alias("n"))
+    copies = holding.groupBy("_text").agg(F.count(F.lit(1)).alias("n"))
     entities = holding.select("_text", F.explode("entities").alias("entity")).distinct().join(copies, "_text")
     words = holding.select("_text", F.explode("words").alias("word")).distinct().join(copies, "_text")
+    hashed = F.xxhash64("_text").cast("decimal(20,0)")
     shares = (entities.groupBy("entity")
-              .agg((F.sum("n") / F.lit(max(1, total))).alias("entity_share"), F.count(F.lit(1)).alias("texts"))
-              .where(F.col("texts") >= LEAST_TEXTS).drop("texts"))
+              .agg((F.sum("n") / F.lit(max(1, total))).alias("entity_share"), F.count(F.lit(1)).alias("texts"),
+                   F.sum(hashed).alias("same"))
+              .where(F.col("texts") >= LEAST_TEXTS)
+              .groupBy("texts", "same", "entity_share").agg(F.min("entity").alias("entity"))
+              .select("entity", "entity_share"))
     pairs = (words.join(entities.drop("n").join(shares.select("entity"), "entity"), "_text")
              .groupBy("entity", "word")
              .agg(F.sum("n").alias("together"), F.count(F.lit(1)).alias("texts"))
@@ -163,44 +174,65 @@ def _disclosure(given_word: Column, share: Column) -> Column:
         1 + F.log(F.least(given_word, F.lit(1.0))) / -F.log(share))
 
 
-def revealing_words(documents: DataFrame) -> DataFrame:
-    """``(_doc, _text, start, end, disclosure)`` of every revealing word in every text.
+def _length_of_first(words: str, count: str) -> Column:
+    """Characters of the first words of an array and of the single characters behind them."""
+    return F.when(F.col(count) == 0, 0).otherwise(
+        F.length(F.array_join(F.slice(words, F.lit(1), F.col(count)), " ")) + 1)
 
-    ``documents`` has ``doc_id``, ``text`` and ``_spans``.
-    """
-    total = documents.select(*_document_key()).distinct().count()
-    pairs = stored(revealing_pairs(documents, total), "revealing-pairs")
+
+def _listed(words: DataFrame) -> Callable[[Column], Column]:
+    """A test that holds for every word of ``words`` in lower case, and for few others."""
     hashed = F.xxhash64("word")
-    slots = pairs.select(F.explode(F.array(
+    slots = words.select(F.explode(F.array(
         slot_of(hashed, WORD_SLOTS), slot_of(F.shiftright(hashed, 24), WORD_SLOTS))).alias("slot"))
-    words = b"".join(w.to_bytes(8, "little", signed=True)
-                     for w in filter_words(slots, "slot", WORD_SLOTS))
+    bits = b"".join(w.to_bytes(8, "little", signed=True)
+                    for w in filter_words(slots, "slot", WORD_SLOTS))
     # A byte per slot, which is read in constant time however long the literal is.
-    table = F.lit(bytearray(words[i >> 3] >> (i & 7) & 1 for i in range(WORD_SLOTS)))
+    table = F.lit(bytearray(bits[i >> 3] >> (i & 7) & 1 for i in range(WORD_SLOTS)))
 
-    def listed(word: Column) -> Column:
-        hashed = F.xxhash64(F.lower(word))
+    def test(word: Column) -> Column:
+        hashed = F.xxhash64(word)
         one, two = (F.substring(table, (slot_of(h, WORD_SLOTS) + 1).cast("int"), F.lit(1))
                     for h in (hashed, F.shiftright(hashed, 24)))
-        return (one == F.lit(b"\1")) & (two == F.lit(b"\1"))
+        return (word != "") & (one == F.lit(b"\1")) & (two == F.lit(b"\1"))
+
+    return test
+
 
+def telling_words(documents: DataFrame) -> DataFrame:
+    """``(word, disclosure)`` of words that reveal an entity, by their counts over all texts."""
+    pairs = stored(revealing_pairs(documents, documents.count()), "revealing-pairs")
+    words = F.split(F.coalesce(F.col("text"), F.lit("")), NOT_WORD, -1)
+    texts = (documents.select(F.explode(F.array_distinct(F.transform(words, F.lower))).alias("word"))
+             .where(_listed(pairs)(F.col("word"))).groupBy("word").agg(F.count(F.lit(1)).alias("texts")))
+    return (pairs.join(texts, "word")
+            .groupBy("word").agg(F.max(_disclosure(F.col("together") / F.col("texts"),
+                                                   F.col("entity_share"))).alias("disclosure"))
+            .where(F.col("disclosure") >= GENERALISED))
+
+
+def revealing_words(documents: DataFrame) -> DataFrame:
+    """``(_doc, _text, start, end, disclosure)`` of every revealing word in every text.
+
+    ``documents`` has ``doc_id``, ``text`` and ``_spans``.
+    """
+    telling = stored(telling_words(documents), "telling-words")
+    # Words become rows here, as Spark compiles filters on rows but not functions within arrays.
     split = documents.select(*_document_key(), F.split(
         F.coalesce(F.col("text"), F.lit("")), NOT_WORD, -1).alias("words"))
-    places = F.array_compact(F.transform("words", lambda w, i: F.when(listed(w), i)))
-    found = split.withColumn("places", places).where(F.size("places") > 0).select(
-        "_doc", "_text", "words", F.explode("places").alias("place"))
-    word = F.get(F.col("words"), F.col("place"))
-    start = F.aggregate(F.slice("words", F.lit(1), F.col("place")), F.lit(0),
-                        lambda total, w: total + F.length(w) + 1)
-    found = stored(found.select("_doc", "_text", F.lower(word).alias("word"), start.alias("start"),
-                                (start + F.length(word)).alias("end")), "candidate-words")
-    texts = (found.groupBy("word", "_doc", "_text").count().groupBy("word")
-             .agg(F.count(F.lit(1)).alias("texts")))
-    telling = (pairs.join(texts, "word")
-               .groupBy("word").agg(F.max(_disclosure(F.col("together") / F.col("texts"),
-                                                      F.col("entity_share"))).alias("disclosure"))
-               .where(F.col("disclosure") >= GENERALISED))
-    return found.join(telling, "word").select("_doc", "_text", "start", "end", "disclosure").distinct()
+    parts = split.select("*", F.explode(F.sequence(
+        F.lit(0), F.size("words") - 1, F.lit(PART_WORDS))).alias("first")).select(
+        "_doc", "_text", _length_of_first("words", "first").alias("before"),
+        F.slice("words", F.col("first") + 1, F.lit(PART_WORDS)).alias("words"))
+    hits = parts.select("*", F.posexplode("words").alias("place", "word")).where(
+        _listed(telling)(F.lower("word")))
+    start = F.col("before") + _length_of_first("words", "place")
+    found = hits.select("_doc", "_text", F.lower("word").alias("word"), start.alias("start"),
+                        (start + F.length("word")).alias("end"))
+    # A word that most texts hold is met in several tasks.
+    spread = telling.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(WORD_SHARES - 1))))
+    return (found.withColumn("share", F.pmod(F.xxhash64("_text", "start"), F.lit(WORD_SHARES)).cast("int"))
+            .join(spread, ["word", "share"]).select("_doc", "_text", "start", "end", "disclosure").distinct())
 
 
 def personal_spans(documents: DataFrame) -> DataFrame:
@@ -234,11 +266,12 @@ def sanitise(documents: DataFrame) -> DataFrame:
         F.when(s["disclosure"] >= REMOVED, "").otherwise("[WORD]").alias("by")))
     cuts = spans.select("_doc", "_text", F.array_sort(F.concat(replaced, terms)).alias("_cuts"))
 
-    doc, text = _document_key()
-    return (documents.withColumns({"_doc": doc, "_text": text}).join(cuts, ["_doc", "_text"], "left")
-            .withColumn("text", F.when(F.col("_cuts").isNull(), F.col("text")).otherwise(
-                _rewritten(F.col("text"), F.col("_cuts"))))
-            .select(*documents.columns))
+    doc, text, by = (spare_name(documents, name) for name in ("_doc", "_text", "_cuts"))
+    cuts = cuts.toDF(doc, text, by)
+    return (documents.withColumns(dict(zip((doc, text), _document_key()))).join(cuts, [doc, text], "left")
+            .withColumn("text", F.when(F.col(by).isNull(), F.col("text")).otherwise(
+                _rewritten(F.col("text"), F.col(by))))
+            .drop(doc, text, by).select(*documents.columns))
 
 
 def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
