@@ -17,7 +17,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Pattern a signal field must match to be read as a number.
-RSSI_PATTERN = r"^-?[0-9]+$"
+RSSI_PATTERN = r"\A-?[0-9]+\z"
 
 
 def _fields(wifi: Column) -> Column:

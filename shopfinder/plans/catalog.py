@@ -8,8 +8,6 @@ under the session's checkpoint folder.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +15,7 @@ from shopfinder.operators import dictionary, encode, malls, neighbours, profiles
 from shopfinder.operators.readings import (
     connected_only, explode_readings, query_readings, train_readings,
 )
-from shopfinder.plans import evaluation, jobs, locators, repair, reports
+from shopfinder.plans import comparison, evaluation, jobs, locators, mall_trees, repair, reports
 from shopfinder.session import work_path
 from shopfinder.sources import scans as io
 from shopfinder.sources import sparse
@@ -25,6 +23,7 @@ from shopfinder.sources import sparse
 # Default parameters of the model queries.
 SVD_K = 10
 TREE_DEPTH = 10
+DEEPEST_TREE = 20
 TREE_BINS = 32
 TREE_IMPURITY = "gini"
 HOLDOUT_FRACTION = 0.3
@@ -238,58 +237,38 @@ def point_neighbour_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     return neighbours.point_neighbours(b, q, 20).drop("d2")
 
 
-def all_locators(behavior: DataFrame, queries: DataFrame) -> dict[str, DataFrame]:
-    """Every locator with default parameters, by name."""
-    return {
-        "cooccurrence": locators.locate_cooccurrence(behavior, queries),
-        "likelihood": locators.locate_likelihood(behavior, queries),
-        "rank_literal": locators.locate_rank(behavior, queries, locators.LITERAL),
-        "rank_corrected": locators.locate_rank(behavior, queries, locators.CORRECTED),
-        "connected_literal": locators.locate_connected(behavior, queries, locators.LITERAL),
-        "connected_corrected": locators.locate_connected(behavior, queries, locators.CORRECTED),
-        "set_knn": locators.locate_set_knn(behavior, queries, 3),
-        "point_knn": locators.locate_point_knn(behavior, queries, 1),
-        "weighted_point_knn": locators.locate_weighted_point_knn(behavior, queries, 20),
-    }
-
-
 def side_by_side_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """All locators' shops per row_id and how many distinct shops they name."""
     b, q, _ = _tables(spark, data_dir)
-    out = sets.row_ids(q)
-    names = []
-    for name, df in all_locators(b, q).items():
-        out = out.join(df.select("row_id", F.col("shop_id").alias(name)), "row_id", "left")
-        names.append(name)
-    named = F.filter(F.array(*[F.col(n) for n in names]), lambda x: x.isNotNull())
-    return out.withColumn("n_distinct", F.size(F.array_distinct(named)).cast("long"))
+    return comparison.side_by_side(b, q)
 
 
 def locator_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Accuracy of every locator on the fixed 30% holdout of the labelled scans."""
     b, _, s = _tables(spark, data_dir)
-    labelled, test = evaluation.fixed_holdout(b, s)
-    truth = test.select("row_id", F.col("shop_id").alias("true_shop")).distinct()
-    parts = []
-    for name, answers in all_locators(labelled, test.drop("shop_id")).items():
-        parts.append(evaluation.accuracy(answers, truth).select(
-            F.lit(name).alias("locator"), "n", "correct", "accuracy"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return comparison.accuracy(comparison.holdout_hits(b, s))
 
 
 def locator_accuracy_by_shop(spark: SparkSession, data_dir: str) -> DataFrame:
     """Holdout accuracy of every locator per shop, beside the best that any locator reaches there."""
     b, _, s = _tables(spark, data_dir)
-    labelled, test = evaluation.fixed_holdout(b, s)
-    truth = test.select("row_id", F.col("shop_id").alias("true_shop")).distinct()
-    parts = [evaluation.accuracy(answers, truth, ["true_shop"]).select(
-        F.col("true_shop").alias("shop_id"), F.lit(name).alias("locator"), "n", "correct", "accuracy")
-        for name, answers in all_locators(labelled, test.drop("shop_id")).items()]
-    return reduce(DataFrame.unionByName, parts).withColumn(
-        "best_accuracy", F.max("accuracy").over(Window.partitionBy("shop_id")))
+    return comparison.accuracy_by_shop(comparison.holdout_hits(b, s))
+
+
+def best_locator_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The choosing job: each mall's queries located by the locator that does best there."""
+    return comparison.best_per_mall_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),
+                                        io.table_path(data_dir, io.QUERIES_TABLE),
+                                        io.table_path(data_dir, io.SHOPS_TABLE),
+                                        work_path(spark, "best-per-mall"))
+
+
+def mall_tree_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tree-per-mall job: held-out scans and queries with the shop their mall's tree predicts."""
+    return mall_trees.mall_tree_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),
+                                    io.table_path(data_dir, io.QUERIES_TABLE),
+                                    io.table_path(data_dir, io.SHOPS_TABLE),
+                                    work_path(spark, "mall-trees"))
 
 
 def point_accuracy_by_k(spark: SparkSession, data_dir: str, most: int = 20) -> DataFrame:
@@ -508,6 +487,18 @@ def tree_holdout_error(spark: SparkSession, data_dir: str) -> DataFrame:
     return error
 
 
+def tree_error_by_depth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Errors of one presence tree cut after every depth, on the fixed holdout and on its own rows."""
+    from shopfinder.models import presence_tree
+    rows = _Encoded(spark, data_dir).rows
+    test = evaluation.is_fixed_test(F.col("id"))
+    path = work_path(spark, "deep-tree")
+    presence_tree.save_tree(presence_tree.train_presence_tree(
+        rows.where(~test), DEEPEST_TREE, TREE_IMPURITY), path)
+    nodes = presence_tree.load_tree(spark, path)
+    return presence_tree.error_by_depth(nodes, rows.where(test), rows.where(~test), DEEPEST_TREE)
+
+
 def tree_holdout_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree's shop for every held-out scan, beside its true shop."""
     from shopfinder.models.presence_tree import predict_presence

@@ -48,7 +48,8 @@ def _by_mall(df: DataFrame) -> DataFrame:
     return df.hint("rebalance", F.col("mall_id"))
 
 
-def _store(df: DataFrame, path: str) -> DataFrame:
+def store(df: DataFrame, path: str) -> DataFrame:
+    """Writes a table, replacing earlier output, and reads it back."""
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -80,7 +81,7 @@ def locate_job(spark: SparkSession, behavior_path: str, queries_path: str, outpu
         raise ValueError(f"unknown locator {method!r}; choose from {sorted(LOCATORS)}")
     behavior = io.read_behavior(spark, behavior_path, fmt, header)
     queries = io.read_queries(spark, queries_path, fmt, header)
-    answers = _store(LOCATORS[method](behavior, queries, k), os.path.join(output, "answers"))
+    answers = store(LOCATORS[method](behavior, queries, k), os.path.join(output, "answers"))
     write_predictions(answers, os.path.join(output, "predictions"), header=method in WITH_HEADER,
                       sort_as_text=method in SORTED_AS_TEXT, unknown=unknown)
     return answers
@@ -98,8 +99,8 @@ def split_by_mall_job(spark: SparkSession, behavior_path: str, queries_path: str
     behavior = io.read_behavior(spark, behavior_path, fmt, header)
     queries = io.read_queries(spark, queries_path, fmt, header)
     shops = io.read_shops(spark, shops_path)
-    enriched = _store(malls.attach_mall(behavior, shops), os.path.join(output, "behavior_with_mall"))
-    listed = _store(malls.mall_list(shops), os.path.join(output, "malls"))
+    enriched = store(malls.attach_mall(behavior, shops), os.path.join(output, "behavior_with_mall"))
+    listed = store(malls.mall_list(shops), os.path.join(output, "malls"))
     (_by_mall(enriched.join(listed, "mall_id", "left_semi")).write.mode("overwrite").partitionBy("mall_id")
      .parquet(os.path.join(output, "behavior_by_mall")))
     (_by_mall(queries.join(listed, "mall_id", "left_semi")).write.mode("overwrite").partitionBy("mall_id")
@@ -114,7 +115,7 @@ def mall_vocabulary_job(spark: SparkSession, behavior_path: str, queries_path: s
     behavior = io.read_behavior(spark, behavior_path, fmt, header)
     queries = io.read_queries(spark, queries_path, fmt, header)
     shops = io.read_shops(spark, shops_path)
-    return _store(malls.mall_vocabulary(behavior, queries, shops), output)
+    return store(malls.mall_vocabulary(behavior, queries, shops), output)
 
 
 def mall_signal_matrix_job(spark: SparkSession, behavior_path: str, queries_path: str,
@@ -130,12 +131,12 @@ def mall_signal_matrix_job(spark: SparkSession, behavior_path: str, queries_path
     behavior = io.read_behavior(spark, behavior_path, fmt, header)
     queries = io.read_queries(spark, queries_path, fmt, header)
     shops = io.read_shops(spark, shops_path)
-    vocab = _store(malls.mall_vocabulary(behavior, queries, shops),
+    vocab = store(malls.mall_vocabulary(behavior, queries, shops),
                    os.path.join(output, "vocabulary"))
     vectors_path = os.path.join(output, "vectors")
     (_by_mall(malls.signal_vectors(behavior, queries, shops, vocab)).write
      .mode("overwrite").partitionBy("mall_id").parquet(vectors_path))
-    vectors = spark.read.parquet(vectors_path)
+    vectors = io.read_by_mall(spark, vectors_path)
     sizes = vocab.groupBy("mall_id").agg(F.count(F.lit(1)).alias("width"))
     widths = {r["mall_id"]: r["width"] or 0
               for r in malls.mall_list(shops).join(sizes, "mall_id", "left").collect()}
@@ -161,10 +162,10 @@ def sparse_encode_job(spark: SparkSession, behavior_path: str, queries_path: str
     """
     behavior = io.read_behavior(spark, behavior_path, fmt, header)
     queries = io.read_queries(spark, queries_path, fmt, header)
-    shop_dict = _store(dictionary.shop_dictionary(behavior), os.path.join(output, "shop_dictionary"))
-    ap_dict = _store(dictionary.ap_dictionary(behavior, queries),
+    shop_dict = store(dictionary.shop_dictionary(behavior), os.path.join(output, "shop_dictionary"))
+    ap_dict = store(dictionary.ap_dictionary(behavior, queries),
                      os.path.join(output, "ap_dictionary"))
-    encoded = _store(encode.encode_scans(behavior, queries, shop_dict, ap_dict),
+    encoded = store(encode.encode_scans(behavior, queries, shop_dict, ap_dict),
                      os.path.join(output, "encoded"))
     for kind in ("train", "query"):
         sparse.write_sparse(encoded.where(F.col("kind") == kind), os.path.join(output, kind))
@@ -184,7 +185,7 @@ def svd_reduce_job(spark: SparkSession, input_path: str, k: int, output: str,
     n = features or sparse.num_features(lines)
     model = svd.fit_svd(sparse.read_vectors(spark, input_path, n), n, min(k, n))
     rows = sparse.with_ids(lines, _rows_behind(spark, rows_path))
-    projected = _store(svd.project(rows, model, ["id", "label"]).select("id", "label", "features"),
+    projected = store(svd.project(rows, model, ["id", "label"]).select("id", "label", "features"),
                        os.path.join(output, "projected"))
     sparse.write_values(projected, os.path.join(output, "vectors"))
     return projected

@@ -72,12 +72,19 @@ def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
 
 
+def read_by_mall(spark: SparkSession, path: str) -> DataFrame:
+    """A table written partitioned by ``mall_id``, whose ids stay text even if they are digits only."""
+    found = spark.read.parquet(path).schema
+    return spark.read.schema(StructType([
+        StructField(f.name, StringType()) if f.name == "mall_id" else f for f in found])).parquet(path)
+
+
 def read_mall(spark: SparkSession, path: str, mall: str) -> DataFrame:
     """Rows of one mall from a table written partitioned by ``mall_id``.
 
     The filter is on the partition column, so only that mall's folder is listed and read.
     """
-    return spark.read.parquet(path).where(F.col("mall_id") == F.lit(mall))
+    return read_by_mall(spark, path).where(F.col("mall_id") == F.lit(mall))
 
 
 def table_files(data_dir: str, name: str) -> str:
