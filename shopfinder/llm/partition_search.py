@@ -178,14 +178,17 @@ def nearest(vectors: DataFrame, is_query: str, k: int = NEIGHBOURS) -> DataFrame
         return rows.mapInArrow(pack, "part int, ids binary, matrix binary")
 
     # A part is dealt over as many tasks as its size asks for if all parts were equal; a larger part has
-    # more blocks in each.
+    # more blocks in each.  So the number of tasks that compare grows with the table, and every block of
+    # queries visits all shares of its part.
     shares = max(1, total // (PARTS * BLOCK))
     salt = F.pmod(F.xxhash64("vec_id"), F.lit(shares))
-    base = placed.select(F.col("parts")[0].alias("part"), "vec_id", "embedding")
-    blocks = packed(base.repartition("part", salt).sortWithinPartitions("part"), BLOCK)
+    share = (F.col("parts")[0] * shares + salt).cast("int")
+    base = placed.select(share.alias("part"), "vec_id", "embedding")
+    blocks = packed(base.repartition("part").sortWithinPartitions("part"), BLOCK)
     asked = placed.where(is_query).select(F.explode("parts").alias("part"), "vec_id", "embedding")
     queries = packed(asked.repartition("part", salt).sortWithinPartitions("part"), QUERY_BLOCK)
-    pairs = queries.select("part", F.col("ids").alias("query_ids"), F.col("matrix").alias("queries")) \
+    every = F.explode(F.sequence(F.col("part") * shares, (F.col("part") + 1) * shares - 1))
+    pairs = queries.select(every.alias("part"), F.col("ids").alias("query_ids"), F.col("matrix").alias("queries")) \
         .join(blocks, "part").select("query_ids", "queries", "ids", "matrix")
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

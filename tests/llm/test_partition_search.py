@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
+from shopfinder.llm import partition_search
 from shopfinder.llm.partition_search import balanced_parts, nearest, neighbour_graph
 
 SCHEMA = "vec_id long, embedding array<float>, rank int"
@@ -43,3 +44,28 @@ def test_copies_and_few_vectors(spark):
     assert sorted(r["vec_id"] for r in found) == [1, 2]
     assert nearest(spark.createDataFrame([], SCHEMA), "true").collect() == []
     assert nearest(spark.createDataFrame(rows[:1], SCHEMA), "true").collect() == []
+
+
+def test_parts_dealt_over_several_shares(spark, monkeypatch):
+    monkeypatch.setattr(partition_search, "BLOCK", 8)
+    rng = np.random.default_rng(9)
+    vectors = rng.standard_normal((6, 12))[rng.integers(0, 6, 900)] * 3 + rng.standard_normal((900, 12))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {}
+    for row in partition_search.nearest(table, "vec_id % 9 = 0", 5).collect():
+        found.setdefault(row["query_id"], []).append(row["vec_id"])
+    score = vectors[::9] @ vectors.T
+    score[np.arange(100), np.arange(0, 900, 9)] = -np.inf
+    want = np.argsort(-score, axis=1)[:, :5]
+    assert np.mean([len(set(found[9 * i]) & set(w)) / 5 for i, w in enumerate(want)]) >= 0.9
+
+
+def test_recall_on_the_given_tables(spark, medium_dir):
+    rows = spark.read.parquet(f"{medium_dir}/embeddings.parquet").collect()
+    ids, vectors = np.array([r["vec_id"] for r in rows]), np.array([r["embedding"] for r in rows], float)
+    found = {(r["query_id"], r["vec_id"]) for r in partition_search.neighbours_of_twentieth(spark, medium_dir).collect()}
+    asked = np.flatnonzero(ids % 20 == 0)
+    score = vectors[asked] @ vectors.T
+    score[np.arange(len(asked)), asked] = -np.inf
+    near = np.argsort(-score, axis=1)[:, :20]
+    assert np.mean([(ids[q], ids[v]) in found for q, own in zip(asked, near) for v in own]) >= 0.9
