@@ -1,10 +1,14 @@
-"""Prepares a corpus for training: each stage reads what the one before it kept."""
+"""Prepares a corpus for training: each stage reads what the one before it kept.
+
+All stages take rows as they come: a null text counts as an empty one and stays null, repeated rows
+are rows of their own, further columns stay whatever their names, and no documents give no rows.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shopfinder.llm.common import read_table, stored, with_row_ids
+from shopfinder.llm.common import read_table, spare_name, stored, with_row_ids
 from shopfinder.llm.contamination import benchmark_overlaps
 from shopfinder.llm.disclosure import sanitise
 from shopfinder.llm.packing import packed_documents
@@ -20,17 +24,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the first document of every group of near duplicates."""
-    rows = with_row_ids(docs)
-    groups = near_duplicate_groups(rows, key="_row")
-    return rows.join(groups.where("_row != component_id"), "_row", "left_anti").drop("_row")
+    """Keeps the first document of every group of near duplicates, and one of all empty texts."""
+    row = spare_name(docs, "_row")
+    rows = with_row_ids(docs, row)
+    groups = near_duplicate_groups(rows, key=row)
+    return rows.join(groups.where(f"{row} != component_id"), row, "left_anti").drop(row)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drops documents that hold a passage of the benchmark."""
-    rows = with_row_ids(docs)
-    found = benchmark_overlaps(rows, read_table(spark, data_dir, "benchmark"), key="_row")
-    return rows.join(found, "_row", "left_anti").drop("_row")
+    row = spare_name(docs, "_row")
+    rows = with_row_ids(docs, row)
+    found = benchmark_overlaps(rows, read_table(spark, data_dir, "benchmark"), key=row)
+    return rows.join(found, row, "left_anti").drop(row)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
