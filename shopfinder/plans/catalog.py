@@ -594,3 +594,23 @@ def streamed_cooccurrence_answers(spark: SparkSession, data_dir: str) -> DataFra
 def streamed_likelihood_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Query scans read as a stream and located by the normalised share score, answers upserted."""
     return _streamed_answers(spark, data_dir, "likelihood")
+
+
+def compacted_stream_answers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Query scans that arrive in two deliveries of several files, with the stored answers merged on the way.
+
+    The stream merges its answers after every third batch, is started again for the second delivery,
+    and a last merge leaves one stored answer per ``row_id``.
+    """
+    from shopfinder.streaming import locate_stream
+    b, q, _ = _tables(spark, data_dir)
+    arrivals, output = work_path(spark, "arriving-queries"), work_path(spark, "merged-answers")
+    state, profile = work_path(spark, "merged-answers-checkpoint"), work_path(spark, "stream-profile")
+    delivery = F.pmod(F.xxhash64(*q.columns), F.lit(2))
+    for number in range(2):
+        q.where(delivery == number).repartition(2).write.mode("append").parquet(arrivals)
+        locate_stream.start_locate_stream(
+            spark, b, arrivals, output, state, profile, max_files_per_trigger=1,
+            compact_every=3).awaitTermination()
+    locate_stream.compact_answers(spark, output)
+    return locate_stream.read_answers(spark, output)

@@ -86,3 +86,49 @@ def test_locate_stream_pools_lines_across_batches(spark, odd_dir, folders, metho
     assert len(batches) == 4
     got = locate_stream.read_answers(spark, folders["sink"])
     assert _rows(got) == _rows(locate(behavior, queries))
+
+
+def _merges(sink: str) -> list[str]:
+    folder = os.path.join(sink, locate_stream.MERGED_FOLDER)
+    return sorted(os.listdir(folder)) if os.path.isdir(folder) else []
+
+
+def test_merged_answers_stay_current_while_the_stream_goes_on(spark, odd_dir, folders):
+    behavior, queries, _ = load_tables(spark, odd_dir)
+    staged = _split(table_path(odd_dir, QUERIES_TABLE), folders["staging"], 5)
+    sink = folders["sink"]
+
+    def run(paths, **options):
+        _publish(paths, folders["source"])
+        locate_stream.start_locate_stream(
+            spark, behavior, os.path.join(folders["source"], "*.parquet"), sink,
+            os.path.join(folders["state"], "checkpoint"), os.path.join(folders["state"], "profile"),
+            max_files_per_trigger=1, **options).awaitTermination()
+
+    run(staged[:2])
+    before = _rows(locate_stream.read_answers(spark, sink))
+    assert locate_stream.compact_answers(spark, sink)
+    assert _rows(locate_stream.read_answers(spark, sink)) == before
+    assert not locate_stream.compact_answers(spark, sink) and len(_merges(sink)) == 1
+
+    # A merge that broke off: rows are there, the marker that ends a write isn't.
+    broken = os.path.join(sink, locate_stream.MERGED_FOLDER, "99-broken")
+    spark.createDataFrame([(1, "s_none", 5, 99)], "row_id long, shop_id string, score long, batch_id int"
+                          ).write.parquet(broken)
+    os.remove(os.path.join(broken, "_SUCCESS"))
+    assert _rows(locate_stream.read_answers(spark, sink)) == before
+
+    run(staged[2:], compact_every=4)
+    assert [name.split("-")[0] for name in _merges(sink)] == ["1", "3", "99"]
+    expected = _rows(locators.locate_cooccurrence(behavior, queries))
+    assert _rows(locate_stream.read_answers(spark, sink)) == expected
+    assert locate_stream.compact_answers(spark, sink)
+    current = locate_stream.read_answers(spark, sink)
+    assert _rows(current) == expected
+    # Only the newest merge is read: one stored row for each row_id.
+    assert {os.path.basename(os.path.dirname(f)).split("-")[0] for f in current.inputFiles()} == {"4"}
+
+
+def test_reading_answers_before_the_first_batch_fails_clearly(spark, scratch):
+    with pytest.raises(FileNotFoundError):
+        locate_stream.read_answers(spark, scratch)
