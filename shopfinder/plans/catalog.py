@@ -364,6 +364,13 @@ def mall_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
                                     work_path(spark, "mall-vocabulary"))
 
 
+def mapped_access_points(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job that estimates where each access point stands."""
+    return jobs.map_access_points_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),
+                                      io.table_path(data_dir, io.QUERIES_TABLE),
+                                      work_path(spark, "access-points"))
+
+
 def mall_signal_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal-matrix job: vectors and per-mall wide tables written."""
     return jobs.mall_signal_matrix_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),

@@ -16,7 +16,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfinder.operators import dictionary, encode, malls
+from shopfinder.operators import dictionary, encode, malls, positions
 from shopfinder.plans import locators
 from shopfinder.sources import scans as io
 from shopfinder.sources import sparse
@@ -118,6 +118,14 @@ def mall_vocabulary_job(spark: SparkSession, behavior_path: str, queries_path: s
     return store(malls.mall_vocabulary(behavior, queries, shops), output)
 
 
+def map_access_points_job(spark: SparkSession, behavior_path: str, queries_path: str, output: str,
+                          fmt: str | None = None, header: bool = True) -> DataFrame:
+    """Saves the estimated position of every access point heard in either scan table."""
+    behavior = io.read_behavior(spark, behavior_path, fmt, header)
+    queries = io.read_queries(spark, queries_path, fmt, header)
+    return store(positions.access_point_positions(behavior, queries), output)
+
+
 def mall_signal_matrix_job(spark: SparkSession, behavior_path: str, queries_path: str,
                            shops_path: str, output: str, fmt: str | None = None,
                            header: bool = True) -> DataFrame:
