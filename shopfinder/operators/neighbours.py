@@ -1,12 +1,4 @@
-"""Exact k-nearest-neighbour search over labelled scans, without all-pairs products.
-
-Set distance (size of the symmetric difference of two AP sets)
------------------------------------------------------------------
-``d(Q, T) = |Q| + |T| - 2 |Q & T|``.  Scans sharing an AP with the query come from an
-equi-join on ``bssid``.  Every other scan is at ``|Q| + |T|``, so among those only the k
-smallest by ``(|T|, scan_id)`` can ever be nearest; that list is one small scalar subquery
-(per partition group, e.g. per mall, a top-k window), attached to each query as an array.
-The union holds the exact k nearest of every query.
+"""Exact search of the labelled scans nearest by coordinates, and votes among neighbours.
 
 Coordinate distance (Euclidean on raw degrees)
 ----------------------------------------------
@@ -28,9 +20,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shopfinder.functions.wifi import parse_readings
-from shopfinder.session import checkpoint_root
-
 # Finest grid cell side in degrees (about a metre) and the number of grid levels; the top
 # level's cells are wider than the globe, so its block holds every candidate.
 GRID_BASE = 1e-5
@@ -58,7 +47,7 @@ def one_line_per_row(queries: DataFrame) -> DataFrame:
         "line.latitude", "line.wifi_infos")
 
 
-def _multiplicity(df: DataFrame, key_cols: list[str]) -> DataFrame:
+def counted(df: DataFrame, key_cols: list[str]) -> DataFrame:
     """Distinct rows of ``key_cols`` with ``copies``: how many input rows they stand for."""
     return df.groupBy(*key_cols).agg(F.count(F.lit(1)).alias("copies"))
 
@@ -70,152 +59,13 @@ def _expand_copies(df: DataFrame, k: int) -> DataFrame:
         "_copy", "copies")
 
 
-def _top_k(pairs: DataFrame, k: int, order: list[Column]) -> DataFrame:
+def top_k(pairs: DataFrame, k: int, order: list[Column]) -> DataFrame:
     """Rows ranked 1..k per row_id as ``nbr_rank``, copies expanded first."""
     ranked = _expand_copies(pairs, k)
     w = Window.partitionBy("row_id").orderBy(*order)
     return ranked.withColumn("nbr_rank", F.row_number().over(w)).where(F.col("nbr_rank") <= k)
 
 
-# --------------------------------------------------------------------------- set distance
-
-# Rarest APs of each query, and of each labelled scan, that the first, bound-finding pass
-# pairs on.  Any pairs give a valid bound; these give a close one from few pairs.
-SET_PROBE_TOKENS = 1
-SET_PROBE_SCAN_TOKENS = 1
-
-
-def _set_tables(behavior: DataFrame, queries: DataFrame, shops: DataFrame | None):
-    lines = one_line_per_row(queries)
-    q_sets = lines.select("row_id", "mall_id", F.array_distinct(F.transform(
-        parse_readings(F.col("wifi_infos")), lambda r: r["bssid"])).alias("aps"))
-    q_sets = q_sets.withColumn("q_size", F.size("aps"))
-    scans = _multiplicity(behavior, ["scan_id", "shop_id", "wifi_infos"])
-    scans = scans.withColumn("aps", F.array_distinct(F.transform(
-        parse_readings(F.col("wifi_infos")), lambda r: r["bssid"]))).drop("wifi_infos")
-    scans = scans.withColumn("t_size", F.size("aps"))
-    if shops is not None:
-        scans = scans.join(shops.select("shop_id", "mall_id"), "shop_id")
-        q_sets = q_sets.where(F.col("mall_id").isNotNull())
-    else:
-        q_sets = q_sets.drop("mall_id")
-    return q_sets, scans
-
-
-def _fillers(q_sets: DataFrame, scans: DataFrame, k: int, part: list[str]) -> DataFrame:
-    """The k smallest scans by (|T|, scan_id) per query, at distance |Q| + |T|."""
-    small = scans.select("scan_id", "shop_id", "copies", "t_size", *part)
-    if part:
-        w = Window.partitionBy(*part).orderBy("t_size", "scan_id")
-        small = small.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
-        return (q_sets.select("row_id", *part, "q_size").join(small, part)
-                .select("row_id", "scan_id", "shop_id", "copies",
-                        (F.col("q_size") + F.col("t_size")).alias("distance")))
-    listed = small.orderBy("t_size", "scan_id").limit(k).agg(
-        F.collect_list(F.struct("scan_id", "shop_id", "copies", "t_size")).alias("s")).scalar()
-    return (q_sets.select("row_id", "q_size", F.explode(listed).alias("c"))
-            .select("row_id", "c.scan_id", "c.shop_id", "c.copies",
-                    (F.col("q_size") + F.col("c.t_size")).alias("distance")))
-
-
-def _verify(pairs: DataFrame, q_sets: DataFrame, scans: DataFrame) -> DataFrame:
-    """Exact set distance of candidate ``(row_id, scan_id)`` pairs."""
-    q = q_sets.select("row_id", F.col("aps").alias("q_aps"), "q_size")
-    t = scans.select("scan_id", "shop_id", "copies", F.col("aps").alias("t_aps"), "t_size")
-    both = pairs.join(q, "row_id").join(t, "scan_id")
-    overlap = F.size(F.array_intersect("q_aps", "t_aps"))
-    return both.select("row_id", "scan_id", "shop_id", "copies",
-                       (F.col("q_size") + F.col("t_size") - 2 * overlap).alias("distance"))
-
-
-def _frozen(df: DataFrame) -> DataFrame:
-    """``df`` computed once and written under the session's checkpoint folder."""
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
-def _kth(cands: DataFrame, k: int) -> DataFrame:
-    """``(row_id, tau)``: the k-th smallest candidate distance, copies counted."""
-    top = _top_k(cands.groupBy("row_id", "scan_id").agg(
-        F.min("distance").alias("distance"), F.first("shop_id").alias("shop_id"),
-        F.first("copies").alias("copies")), k, [F.col("distance"), F.col("scan_id")])
-    return top.groupBy("row_id").agg(F.max("distance").alias("tau"),
-                                     F.count(F.lit(1)).alias("got"))
-
-
-def set_neighbours(behavior: DataFrame, queries: DataFrame, k: int = 3,
-                   shops: DataFrame | None = None) -> DataFrame:
-    """``(row_id, nbr_rank, scan_id, shop_id, distance)`` by AP set distance.
-
-    Exact, with prefix filtering instead of the full overlap join.  APs are ordered rarest
-    first (ties by bssid).  A scan T of size s is within distance tau of query Q only if
-    they share ``t = ceil((|Q| + s - tau) / 2)`` APs, and then Q's first ``|Q| - t + 1`` and
-    T's first ``s - t + 1`` APs have one in common.  So a query AP at rank r meets only
-    scans of sizes ``[|Q| - tau, |Q| + tau + 2 - 2r]``, and only through APs that sit in
-    that scan's own prefix; the join key ``(bssid, size, prefix class)`` enforces both.
-    The very common APs, heard in a third of a mall, sit last in every order and join
-    almost nothing.  tau bounds the k-th distance from above, from the k smallest scans and
-    a first pass that pairs scans whose rarest APs include the query's rarest.
-
-    With ``shops`` (``shop_id, mall_id``) only labelled scans of the query line's mall are
-    candidates; queries without a mall get none.
-    """
-    check_k(k)
-    part = ["mall_id"] if shops is not None else []
-    q_sets, scans = _set_tables(behavior, queries, shops)
-    # Both set tables and both token tables feed several branches below; each is written
-    # once to the shared checkpoint folder instead of being re-derived from the raw scans
-    # per branch, and the written copies survive a lost executor.
-    q_sets, scans = _frozen(q_sets), _frozen(scans)
-    fillers = _fillers(q_sets, scans, k, part)
-
-    t_raw = scans.select("scan_id", "t_size", *part, F.explode("aps").alias("bssid"))
-    freq = t_raw.groupBy("bssid").agg(F.count(F.lit(1)).alias("freq"))
-    rarest = [F.coalesce(F.col("freq"), F.lit(0)), F.col("bssid")]
-    t_tokens = (t_raw.join(freq, "bssid")
-                .withColumn("r", F.row_number().over(
-                    Window.partitionBy("scan_id").orderBy(*rarest)))
-                .select("scan_id", "bssid", *part, "t_size", "r",
-                        (F.col("t_size") - F.col("r") + 1).alias("cap")))
-    q_tokens = (q_sets.select("row_id", *part, "q_size", F.explode("aps").alias("bssid"))
-                .join(freq, "bssid", "left")
-                .withColumn("r", F.row_number().over(
-                    Window.partitionBy("row_id").orderBy(*rarest))))
-    t_tokens, q_tokens = _frozen(t_tokens), _frozen(q_tokens)
-
-    # First pass: scans whose rarest APs include the query's rarest bound the k-th distance.
-    probe = (q_tokens.where(F.col("r") <= SET_PROBE_TOKENS).select("row_id", "bssid", *part)
-             .join(t_tokens.where(F.col("r") <= SET_PROBE_SCAN_TOKENS)
-                   .select("scan_id", "bssid", *part), ["bssid", *part])
-             .select("row_id", "scan_id").distinct())
-    first = _verify(probe, q_sets, scans).unionByName(fillers)
-    max_size = F.coalesce(scans.agg(F.max("t_size")).scalar(), F.lit(0))
-    tau = (q_sets.select("row_id", "q_size").join(_kth(first, k), "row_id", "left")
-           .select("row_id", F.when(F.col("got") >= k, F.col("tau"))
-                   .otherwise(F.col("q_size") + max_size).alias("tau")))
-
-    # Second pass: every overlapping pair that can be within tau.
-    lo = F.greatest(F.col("q_size") - F.col("tau"), F.lit(1))
-    hi = F.least(F.col("q_size") + F.col("tau") + 2 - 2 * F.col("r"), max_size)
-    need = F.greatest(F.ceil((F.col("q_size") + F.col("t_size") - F.col("tau")) / 2), F.lit(1))
-    keyed = (q_tokens.join(tau, "row_id").where(lo <= hi)
-             .select("row_id", "bssid", *part, "q_size", "tau",
-                     F.explode(F.sequence(lo, hi)).alias("t_size"))
-             .withColumn("need", need.cast("int"))
-             .select("row_id", "bssid", *part, "t_size",
-                     F.explode(F.sequence(F.col("need"), F.col("t_size"))).alias("cap")))
-    pairs = (keyed.join(t_tokens.select("scan_id", "bssid", *part, "t_size", "cap"),
-                        ["bssid", "t_size", "cap", *part])
-             .select("row_id", "scan_id").distinct())
-    candidates = (_verify(pairs, q_sets, scans).unionByName(fillers)
-                  .groupBy("row_id", "scan_id")
-                  .agg(F.min("distance").alias("distance"), F.first("shop_id").alias("shop_id"),
-                       F.first("copies").alias("copies")))
-    top = _top_k(candidates, k, [F.col("distance"), F.col("scan_id")])
-    return top.select("row_id", F.col("nbr_rank").cast("int"), "scan_id", "shop_id",
-                      F.col("distance").cast("long"))
-
-
 # ---------------------------------------------------------------------- coordinate distance
 
 def _cell(v: Column, level: Column) -> Column:
@@ -264,7 +114,7 @@ def point_neighbours(behavior: DataFrame, queries: DataFrame, k: int = 1,
     cand = behavior.where(F.col("longitude").isNotNull() & F.col("latitude").isNotNull())
     if in_mall:
         cand = cand.join(shops.select("shop_id", "mall_id"), "shop_id")
-    cand = _multiplicity(cand.select("scan_id", "shop_id", F.col("longitude").alias("x"),
+    cand = counted(cand.select("scan_id", "shop_id", F.col("longitude").alias("x"),
                                      F.col("latitude").alias("y"), *part),
                          ["scan_id", "shop_id", "x", "y", *part])
     # No query sees past the k smallest scan_ids at one position (a top-k window, which
@@ -298,7 +148,7 @@ def point_neighbours(behavior: DataFrame, queries: DataFrame, k: int = 1,
                   F.coalesce(F.col("level"), F.lit(top_level)).alias("level")))
     order = [F.col("d2"), F.col("scan_id")]
 
-    first = _top_k(_point_pairs(q1, cand, part), k, order)
+    first = top_k(_point_pairs(q1, cand, part), k, order)
     kth = first.groupBy("row_id").agg(F.max("d2").alias("kth"), F.count(F.lit(1)).alias("got"),
                                       F.first("level").alias("level"))
     done_ids = kth.where(
@@ -308,7 +158,7 @@ def point_neighbours(behavior: DataFrame, queries: DataFrame, k: int = 1,
     done = first.join(done_ids.select("row_id"), "row_id", "left_semi")
     retry = (q1.join(done_ids.select("row_id"), "row_id", "left_anti")
              .withColumn("level", F.least(F.col("level") + 1, F.lit(top_level))))
-    second = _top_k(_point_pairs(retry, cand, part), k, order)
+    second = top_k(_point_pairs(retry, cand, part), k, order)
     both = done.unionByName(second)
     return both.select("row_id", F.col("nbr_rank").cast("int"), "scan_id", "shop_id",
                        F.sqrt("d2").alias("distance"), "d2")

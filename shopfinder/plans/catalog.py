@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shopfinder.operators import dictionary, encode, malls, neighbours, profiles, sets
+from shopfinder.operators import dictionary, encode, malls, neighbours, profiles, set_search, sets
 from shopfinder.operators.readings import (
     connected_only, explode_readings, query_readings, train_readings,
 )
@@ -229,7 +229,7 @@ def in_mall_point_knn_answers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def set_neighbour_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     b, q, _ = _tables(spark, data_dir)
-    return neighbours.set_neighbours(b, q, 3)
+    return set_search.set_neighbours(b, q, 3)
 
 
 def point_neighbour_lists(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -257,7 +257,8 @@ def locate_set_knn(behavior: DataFrame, queries: DataFrame, k: int = 3,
 
     With ``shops`` the search stays inside the query line's mall.
     """
-    from shopfinder.operators.neighbours import majority_vote, set_neighbours
+    from shopfinder.operators.neighbours import majority_vote
+    from shopfinder.operators.set_search import set_neighbours
     winners = majority_vote(set_neighbours(behavior, queries, k, shops))
     return answer_all(queries, winners, None, F.lit(0).cast("long"))
 
