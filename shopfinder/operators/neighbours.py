@@ -20,6 +20,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from shopfinder.session import checkpoint_root
+
 # Finest grid cell side in degrees (about a metre) and the number of grid levels; the top
 # level's cells are wider than the globe, so its block holds every candidate.
 GRID_BASE = 1e-5
@@ -83,8 +85,8 @@ def _point_pairs(q: DataFrame, cand: DataFrame, part: list[str]) -> DataFrame:
                .select("row_id", "qx", "qy", "level", *part,
                        (_cell(F.col("qx"), F.col("level")) + F.col("dx")).alias("cx"),
                        (_cell(F.col("qy"), F.col("level")) + F.col("dy")).alias("cy")))
-    levels = [r[0] for r in q.select("level").distinct().collect()]
-    c_cells = (cand.withColumn("level", F.explode(F.array(*[F.lit(int(j)) for j in levels])))
+    # Candidates are placed only in the few levels that some query searches.
+    c_cells = (cand.withColumn("level", F.explode(q.agg(F.collect_set("level")).scalar()))
                .select("scan_id", "shop_id", "copies", "x", "y", "level", *part,
                        _cell(F.col("x"), F.col("level")).alias("cx"),
                        _cell(F.col("y"), F.col("level")).alias("cy")))
@@ -148,7 +150,10 @@ def point_neighbours(behavior: DataFrame, queries: DataFrame, k: int = 1,
                   F.coalesce(F.col("level"), F.lit(top_level)).alias("level")))
     order = [F.col("d2"), F.col("scan_id")]
 
-    first = top_k(_point_pairs(q1, cand, part), k, order)
+    # Read by several branches below, so each is computed once and kept in the checkpoint folder.
+    checkpoint_root(behavior.sparkSession)
+    q1, cand = q1.checkpoint(), cand.checkpoint()
+    first = top_k(_point_pairs(q1, cand, part), k, order).checkpoint()
     kth = first.groupBy("row_id").agg(F.max("d2").alias("kth"), F.count(F.lit(1)).alias("got"),
                                       F.first("level").alias("level"))
     done_ids = kth.where(

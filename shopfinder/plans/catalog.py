@@ -15,7 +15,7 @@ from shopfinder.operators import dictionary, encode, malls, neighbours, profiles
 from shopfinder.operators.readings import (
     connected_only, explode_readings, query_readings, train_readings,
 )
-from shopfinder.plans import comparison, evaluation, jobs, locators, mall_trees, repair, reports
+from shopfinder.plans import comparison, evaluation, history, jobs, locators, mall_trees, repair, reports
 from shopfinder.session import work_path
 from shopfinder.sources import scans as io
 from shopfinder.sources import sparse
@@ -263,6 +263,18 @@ def best_locator_answers(spark: SparkSession, data_dir: str) -> DataFrame:
                                         work_path(spark, "best-per-mall"))
 
 
+def daily_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each day's labelled scans the profile locators find from earlier days only."""
+    behavior, _, _ = _tables(spark, data_dir)
+    return jobs.store(history.backtest_by_day(behavior), work_path(spark, "backtest"))
+
+
+def answers_after_latest_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The updating job: every query's answer before and after the latest day's scans were taken in."""
+    behavior, queries, _ = _tables(spark, data_dir)
+    return history.latest_day_job(behavior, queries, work_path(spark, "growing-profiles"))
+
+
 def mall_tree_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tree-per-mall job: held-out scans and queries with the shop their mall's tree predicts."""
     return mall_trees.mall_tree_job(spark, io.table_path(data_dir, io.BEHAVIOR_TABLE),
