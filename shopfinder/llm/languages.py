@@ -14,7 +14,7 @@ probabilities of that slice's runs; the sums of a text over all slices give its
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import lru_cache, reduce
 
@@ -22,7 +22,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shopfinder.llm.common import read_table, stored, with_row_ids
@@ -32,8 +32,6 @@ ORDER = 4
 #: Runs of all languages in one slice of the models, which is what a task holds in memory.  Only a
 #: character that comes before the last one in more runs than that has a larger slice, of its own.
 SLICE_RUNS = 1 << 21
-#: Different texts of each language, chosen by a hash, on which the usual cross-entropy is measured.
-CALIBRATION_TEXTS = 200
 #: A text is rejected this many deviations above its language's usual cross-entropy.
 REJECTED_DEVIATIONS = 6.0
 #: How fast the score nears 1 with the lead over the second language, in nats per character.
@@ -245,7 +243,6 @@ def train(documents: DataFrame, slice_runs: int = SLICE_RUNS) -> Models | None:
     if not sizes:
         return None
     totals = corpus_totals(counts)
-    sample = _calibration_texts(documents)
     # A slice is a range of characters; together they cover all, also those never seen.
     starts, size = [0], 0
     for row in sizes:
@@ -253,37 +250,37 @@ def train(documents: DataFrame, slice_runs: int = SLICE_RUNS) -> Models | None:
             starts.append(row["previous"])
             size = 0
         size += row["count"]
-    slices, measured = [], 0
+    slices = []
     for first, end in zip(starts, [*starts[1:], 1 << 16]):
         rows = counts.where((previous >= first) & (previous < end)).toPandas()
         own = Slice({lang: _sorted(r) for lang, r in rows.groupby("lang")}, first, end, totals)
-        measured = measured + own.sums(sample["text"].tolist())
         slices.append(documents.sparkSession.sparkContext.broadcast(own))
     languages = sorted(totals.letters)
+    return Models(languages, slices, _usual_entropies(documents, languages, slices))
+
+
+def _text_entropies(documents: DataFrame, languages: list[str], slices: list[Broadcast]) -> DataFrame:
+    """``(lang, _hash, entropy)``: each different text of known language, judged by that language's model."""
+    rows = with_row_ids(documents.where(F.col("lang").isin(languages)).withColumn("_hash", F.xxhash64("text")))
+    column = F.array_position(F.array(*map(F.lit, languages)), F.col("lang")).cast("int")
+    parts = reduce(DataFrame.unionByName, (
+        _slice_sums(rows, s, ["lang", "_hash"]).select(
+            "_row", "lang", "_hash", F.element_at("sums", column).alias("log"), F.element_at("sums", -1).alias("runs"))
+        for s in slices))
+    texts = parts.groupBy("_row", "lang", "_hash").agg(
+        (-F.sum("log") / F.greatest(F.sum("runs"), F.lit(1.0))).alias("entropy"))
+    return texts.groupBy("lang", "_hash").agg(F.min("entropy").alias("entropy"))
+
+
+def _usual_entropies(documents: DataFrame, languages: list[str], slices: list[Broadcast]) -> np.ndarray:
+    """Mean and spread of the cross-entropies of each language; infinite with fewer than two texts."""
+    found = (_text_entropies(documents, languages, slices).groupBy("lang")
+             .agg(F.avg("entropy"), F.stddev_pop("entropy") + 0.05, F.count(F.lit(1))).collect())
     usual = np.full((2, len(languages)), np.inf)
-    for column, lang in enumerate(languages):
-        sums = measured[(sample["lang"] == lang).to_numpy()]
-        if len(sums) > 1:
-            entropy = -sums[:, column] / np.maximum(1, sums[:, -1])
-            usual[:, column] = entropy.mean(), entropy.std() + 0.05
-    return Models(languages, slices, usual)
-
-
-def _calibration_texts(documents: DataFrame) -> pd.DataFrame:
-    """``(lang, text)``: the ``CALIBRATION_TEXTS`` different texts of each language with the lowest hashes."""
-    texts = documents.where("text is not null and lang is not null").select(
-        "lang", "text", F.xxhash64("text").alias("_hash"))
-    different = stored(texts.select("lang", "_hash").distinct(), "different-texts")
-    # Hashes are spread evenly, so a share of them that holds four times as many texts as needed
-    # has the lowest ones; only these are ranked, however large the language.
-    share = F.least(F.lit(1.0), F.lit(4.0 * CALIBRATION_TEXTS) / F.count(F.lit(1)))
-    most = different.groupBy("lang").agg(((2 * share - 1) * F.lit(2.0 ** 63)).alias("_most"))
-    lowest = Window.partitionBy("lang").orderBy("_hash")
-    chosen = (different.join(F.broadcast(most), "lang").where(F.col("_hash") <= F.col("_most"))
-              .withColumn("_rank", F.row_number().over(lowest))
-              .where(F.col("_rank") <= CALIBRATION_TEXTS).select("lang", "_hash"))
-    return (texts.join(F.broadcast(chosen), ["lang", "_hash"]).groupBy("lang", "_hash")
-            .agg(F.min("text").alias("text")).select("lang", "text").toPandas())
+    for lang, mean, spread, n in found:
+        if n > 1:
+            usual[:, languages.index(lang)] = mean, spread
+    return usual
 
 
 def _sorted(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
@@ -292,14 +289,15 @@ def _sorted(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     return run[order], n[order]
 
 
-def _slice_sums(documents: DataFrame, model: Broadcast) -> DataFrame:
-    """``(_row, sums)`` of every text that has letters, for one slice of the models."""
+def _slice_sums(documents: DataFrame, model: Broadcast, others: Sequence[str] = ()) -> DataFrame:
+    """``(_row, others..., sums)`` of every text that has letters, for one slice of the models."""
 
     @F.pandas_udf("array<double>")
     def summed(texts: pd.Series) -> pd.Series:
         return pd.Series(list(model.value.sums(texts.tolist())), dtype=object)
 
-    return documents.where(F.col("text").rlike(r"\p{L}")).select("_row", summed("text").alias("sums"))
+    return documents.where(F.col("text").rlike(r"\p{L}")).select(
+        "_row", *others, summed("text").alias("sums"))
 
 
 def with_language(documents: DataFrame, models: Models | None) -> DataFrame:

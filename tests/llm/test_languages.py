@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shopfinder.llm.common import stored
-from shopfinder.llm.languages import _calibration_texts, runs, train, with_language
+from shopfinder.llm.languages import _text_entropies, runs, train, with_language
 from tests.llm.rows import SCHEMA
 
 SYLLABLES = {"aa": ["ka", "to", "mi", "Ré"], "bb": ["sch", "ung", "ein", "ö"], "cc": ["дом", "ка", "ло"]}
@@ -51,10 +51,11 @@ def test_rare_languages_and_copies_are_calibrated(spark):
     lang = F.when(number < 4, "rare").when(number < 5000, "copied").otherwise("common")
     text = F.concat(F.lit("text "), F.when(lang == "copied", number % 50).otherwise(number).cast("string"))
     documents = spark.range(30_000).select(lang.alias("lang"), text.alias("text"))
-    sample = _calibration_texts(documents)
-    assert not sample.duplicated().any()
-    assert sample["lang"].value_counts().to_dict() == {"common": 200, "copied": 50, "rare": 4}
-    assert np.isfinite(train(documents).usual).all()
+    models = train(documents)
+    measured = _text_entropies(documents, models.languages, models.slices).select("lang", "_hash").toPandas()
+    assert not measured.duplicated().any()
+    assert measured["lang"].value_counts().to_dict() == {"common": 25_000, "copied": 50, "rare": 4}
+    assert np.isfinite(models.usual).all()
 
 
 def test_probabilities_sum_to_one(spark):
