@@ -7,9 +7,9 @@ without a positive score fall back to a fixed answer, found by a scalar subquery
 Shuffle plan (all locators): readings are aggregated on their group keys with map-side
 combine; the query side is de-duplicated on ``row_id``; the join on ``bssid`` is a shuffle
 join that adaptive execution may turn into a broadcast (the shop side is small per AP) or
-split when one AP is hot; pair rows are then repartitioned once by ``row_id`` so that the
-per-pair sum, the per-query pick and the final join with all row_ids reuse that one
-partitioning.
+split when one AP is hot.  An AP's shops go through that join and the one repartition by
+``row_id`` as lists, and become a row per pair only behind it, so that the per-pair sum, the
+per-query pick and the final join with all row_ids reuse one partitioning of little data.
 
 Result of every locator: ``(row_id, shop_id, score)``, one row per distinct ``row_id``.
 """
@@ -23,6 +23,9 @@ from shopfinder.functions.ordering import best, best_fraction, int_div, within_r
 from shopfinder.operators import profiles, sets
 from shopfinder.operators.readings import query_readings, train_readings
 
+# Shops of an access point that travel in one list.
+LISTED_SHOPS = 1000
+
 LITERAL = "literal"
 CORRECTED = "corrected"
 
@@ -36,6 +39,23 @@ def _by_row(pairs: DataFrame) -> DataFrame:
     return pairs.repartition("row_id")
 
 
+def match_shops(asked: DataFrame, profile: DataFrame, on: tuple[str, ...] = ("bssid",)) -> DataFrame:
+    """Joins queries' access points with the shops that know them, all rows of a ``row_id`` in one task.
+
+    ``asked`` has ``row_id`` and ``profile`` has ``shop_id``; both have the columns ``on``, which the
+    result leaves out.
+    """
+    place = F.row_number().over(Window.partitionBy(*on).orderBy("shop_id"))
+    columns = [c for c in profile.columns if c not in on]
+    lists = (profile.withColumn("_list", F.floor(place / LISTED_SHOPS)).groupBy(*on, "_list")
+             .agg(F.collect_list(F.struct(*columns)).alias("_shops"))
+             # An array per column takes less room than an array of structs.
+             .select(*on, *[F.col("_shops")[c].alias(c) for c in columns]))
+    kept = [c for c in asked.columns if c not in on]
+    return (asked.join(lists, list(on)).select(*kept, *columns).repartition("row_id")
+            .select(*kept, F.inline(F.arrays_zip(*columns))))
+
+
 def answer_all(queries: DataFrame, winners: DataFrame, fallback_shop: Column | None,
                fallback_score: Column) -> DataFrame:
     """One row per distinct row_id: the winner, else the fallback shop and score."""
@@ -69,8 +89,7 @@ def cooccurrence_pairs(behavior: DataFrame, queries: DataFrame) -> DataFrame:
     """``(row_id, shop_id, shared, cooccurrence)`` for pairs sharing at least one AP."""
     prof = profiles.count_profile(train_readings(behavior))
     qa = sets.query_aps(query_readings(queries))
-    matched = _by_row(qa.join(prof, "bssid").select("row_id", "shop_id", "n"))
-    return matched.groupBy("row_id", "shop_id").agg(
+    return match_shops(qa.drop("q_size"), prof).groupBy("row_id", "shop_id").agg(
         F.count(F.lit(1)).alias("shared"), F.sum("n").alias("cooccurrence"))
 
 
@@ -79,12 +98,12 @@ def _query_malls(queries: DataFrame) -> DataFrame:
     return queries.groupBy("row_id").agg(F.min("mall_id").alias("q_mall"))
 
 
-def _in_mall_pairs(qa: DataFrame, prof: DataFrame, queries: DataFrame,
+def _match_in_mall(qa: DataFrame, prof: DataFrame, queries: DataFrame,
                    shops: DataFrame) -> DataFrame:
     """Query APs joined to profiles of shops in the query's own mall only."""
     prof_m = prof.join(shops.select("shop_id", F.col("mall_id").alias("q_mall")), "shop_id")
     qa_m = qa.join(_query_malls(queries), "row_id")
-    return qa_m.join(prof_m, ["bssid", "q_mall"])
+    return match_shops(qa_m, prof_m, ("bssid", "q_mall"))
 
 
 def _mall_fallback(queries: DataFrame, prof: DataFrame, shops: DataFrame) -> DataFrame:
@@ -113,12 +132,8 @@ def locate_cooccurrence(behavior: DataFrame, queries: DataFrame,
     """
     train = train_readings(behavior)
     prof = profiles.count_profile(train)
-    qa = sets.query_aps(query_readings(queries))
-    if shops is None:
-        joined = qa.join(prof, "bssid")
-    else:
-        joined = _in_mall_pairs(qa, prof, queries, shops)
-    matched = _by_row(joined.select("row_id", "shop_id", "n"))
+    qa = sets.query_aps(query_readings(queries)).drop("q_size")
+    matched = match_shops(qa, prof) if shops is None else _match_in_mall(qa, prof, queries, shops)
     pairs = matched.groupBy("row_id", "shop_id").agg(F.sum("n").alias("score"))
     winners = pick_max(pairs, "score")
     zero = F.lit(0).cast("long")
@@ -128,19 +143,34 @@ def locate_cooccurrence(behavior: DataFrame, queries: DataFrame,
     return _answer_in_mall(queries, winners, _mall_fallback(queries, prof, shops), zero, zero)
 
 
+def shop_pairs(matched: DataFrame) -> DataFrame:
+    """``(row_id, shop_id, n, q_size, total, width)`` per pair, from a row per AP that it shares."""
+    return matched.groupBy("row_id", "shop_id").agg(
+        F.sum("n").alias("n"), F.first("q_size").alias("q_size"), F.first("total").alias("total"),
+        F.first("width").alias("width"))
+
+
+def _share_den() -> Column:
+    return F.col("total") * F.least(F.col("q_size"), F.col("width"))
+
+
+def leading_pairs(pairs: DataFrame, by_count: bool = True) -> DataFrame:
+    """Pairs whose rounded share score is next to the row_id's highest, or whose count is the highest."""
+    row = Window.partitionBy("row_id")
+    scored = pairs.withColumn("_share", F.col("n") / _share_den()).withColumns(
+        {"_top": F.max("_share").over(row)} | ({"_most": F.max("n").over(row)} if by_count else {}))
+    leads = within_relative(F.col("_share"), F.col("_top"))
+    return scored.where(leads | (F.col("n") == F.col("_most")) if by_count else leads).select(*pairs.columns)
+
+
 def pick_likeliest(matched: DataFrame) -> DataFrame:
     """Best shop per row_id by the normalised share score.
 
     ``matched`` has a row per AP that a query and a shop share: ``(row_id, shop_id, n, q_size,
-    total, width)``.
+    total, width)``.  Only shops whose rounded score is next to the highest are compared exactly.
     """
-    pairs = matched.groupBy("row_id", "shop_id").agg(
-        F.sum("n").alias("num"),
-        F.first("q_size").alias("q_size"), F.first("total").alias("total"),
-        F.first("width").alias("width"))
-    den = F.col("total") * F.least(F.col("q_size"), F.col("width"))
-    top = pairs.groupBy("row_id").agg(
-        best_fraction(F.col("num"), den, F.col("shop_id")).alias("b"))
+    near = leading_pairs(shop_pairs(matched), by_count=False)
+    top = near.groupBy("row_id").agg(best_fraction(F.col("n"), _share_den(), F.col("shop_id")).alias("b"))
     return top.select("row_id", F.col("b.shop_id").alias("shop_id"),
                       (F.col("b.num") / F.col("b.den")).alias("score"))
 
@@ -156,11 +186,7 @@ def locate_likelihood(behavior: DataFrame, queries: DataFrame,
     totals = profiles.shop_totals(prof)
     prof_t = prof.join(totals, "shop_id")
     qa = sets.query_aps(query_readings(queries))
-    if shops is None:
-        joined = qa.join(prof_t, "bssid")
-    else:
-        joined = _in_mall_pairs(qa, prof_t, queries, shops)
-    matched = _by_row(joined.select("row_id", "shop_id", "n", "q_size", "total", "width"))
+    matched = match_shops(qa, prof_t) if shops is None else _match_in_mall(qa, prof_t, queries, shops)
     winners = pick_likeliest(matched)
     if shops is None:
         fallback = prof.agg(F.min("shop_id")).scalar()
@@ -185,7 +211,7 @@ def _rank_terms(behavior: DataFrame, queries: DataFrame, mode: str) -> DataFrame
     order = F.col("sig").asc() if mode == LITERAL else F.col("sig").desc()
     q_list = q_sig.withColumn(
         "qpos", F.row_number().over(Window.partitionBy("row_id").orderBy(order, F.col("bssid"))))
-    matched = _by_row(q_list.join(shop_side, "bssid").select("row_id", "shop_id", "qpos", "rank"))
+    matched = match_shops(q_list.drop("sig"), shop_side)
     h = F.row_number().over(Window.partitionBy("row_id", "shop_id").orderBy("qpos"))
     return matched.withColumn("h", h.cast("long"))
 

@@ -29,7 +29,7 @@ from shopfinder import schemas
 from shopfinder.functions.wifi import distinct_bssids
 from shopfinder.operators import profiles
 from shopfinder.operators.readings import train_readings
-from shopfinder.plans.locators import pick_likeliest, pick_max
+from shopfinder.plans.locators import match_shops, pick_likeliest, pick_max
 from shopfinder.streaming.readings_stream import scan_stream
 
 BATCH_COLUMN = "batch_id"
@@ -56,8 +56,8 @@ def score_pooled(pooled: DataFrame, profile: DataFrame, fallback_shop: str | Non
                  method: str = "cooccurrence") -> DataFrame:
     """``(row_id, shop_id, score)`` for rows ``(row_id, aps)`` of complete pooled AP sets."""
     pick, score_type = SCORES[method]
-    winners = pick(pooled.select("row_id", F.size("aps").alias("q_size"), F.explode("aps").alias("bssid"))
-                   .join(profile, "bssid"))
+    asked = pooled.select("row_id", F.size("aps").alias("q_size"), F.explode("aps").alias("bssid"))
+    winners = pick(match_shops(asked, profile))
     return (pooled.select("row_id").join(winners, "row_id", "left")
             .select("row_id", F.coalesce(F.col("shop_id"), F.lit(fallback_shop)).alias("shop_id"),
                     F.coalesce(F.col("score"), F.lit(0).cast(score_type)).alias("score")))

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from shopfinder.plans import locators
 from shopfinder.sources.scans import load_tables
 from shopfinder.sqlcheck import statement
+from shopfinder.streaming import locate_stream
 from tests.oracle import assert_same
 
 
@@ -36,3 +39,30 @@ def test_fractions_of_very_large_shops(spark):
     rows = spark.createDataFrame([(1, big), (1, big - 1), (2, 2 * big)], "num long, den long").select(
         F.array(*fraction_digits(F.col("num"), F.col("den"))).alias("d")).collect()
     assert rows[0]["d"] == rows[2]["d"]
+
+
+# Six shops hear access point x; the profile and the queries are made up for the test.
+PROFILE = [(f"s{i}", "x", 5 - i % 3, 10 + i, 2) for i in range(6)] + [("s4", "y", 6, 14, 2)]
+
+
+def test_shops_of_one_access_point_may_fill_several_lists(spark, monkeypatch):
+    monkeypatch.setattr(locators, "LISTED_SHOPS", 2)
+    profile = spark.createDataFrame(PROFILE, "shop_id string, bssid string, n long, total long, width long")
+    asked = spark.createDataFrame([(1, "x"), (1, "y"), (2, "x"), (3, "z")], "row_id long, bssid string")
+    got = sorted(tuple(r) for r in locators.match_shops(asked, profile).collect())
+    assert got == sorted((row, shop, n, total, width) for row, heard in ((1, "xy"), (2, "x"))
+                         for shop, ap, n, total, width in PROFILE if ap in heard)
+
+
+def test_pairs_are_scored_where_their_query_is(spark):
+    profile = spark.createDataFrame(PROFILE, "shop_id string, bssid string, n long, total long, width long")
+    pooled = spark.createDataFrame([(1, ["x", "y"]), (2, ["x"]), (3, ["z"])], "row_id long, aps array<string>")
+    by_count = [(1, "s4", 10), (2, "s0", 5), (3, "s0", 0)]
+    for answers, expected in (
+            (locate_stream.score_pooled(pooled, profile, "s0"), by_count),
+            (locate_stream.score_pooled(pooled, profile, "s0", "likelihood"),
+             [(1, "s4", 10 / 28), (2, "s0", 0.5), (3, "s0", 0.0)])):
+        # Pairs of a query and a shop are many more than the rows of either table.
+        plan = answers._jdf.queryExecution().executedPlan().toString()
+        assert not re.search(r"hashpartitioning\(row_id#\d+L?, shop_id", plan)
+        assert sorted(map(tuple, answers.collect())) == expected
