@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from shopfinder.plans import locators
+from shopfinder.plans import history, locators
 from shopfinder.sources.scans import load_tables
 from shopfinder.sqlcheck import statement
 from shopfinder.streaming import locate_stream
@@ -57,9 +57,12 @@ def test_shops_of_one_access_point_may_fill_several_lists(spark, monkeypatch):
 def test_pairs_are_scored_where_their_query_is(spark):
     profile = spark.createDataFrame(PROFILE, "shop_id string, bssid string, n long, total long, width long")
     pooled = spark.createDataFrame([(1, ["x", "y"]), (2, ["x"]), (3, ["z"])], "row_id long, aps array<string>")
+    queries = spark.createDataFrame([(1, "x|-50|false;y|-60|true"), (2, "x|-50|false"), (3, "z|-1|false")],
+                                    "row_id long, wifi_infos string")
     by_count = [(1, "s4", 10), (2, "s0", 5), (3, "s0", 0)]
     for answers, expected in (
             (locate_stream.score_pooled(pooled, profile, "s0"), by_count),
+            (history.answer_from_profiles(profile, queries), by_count),
             (locate_stream.score_pooled(pooled, profile, "s0", "likelihood"),
              [(1, "s4", 10 / 28), (2, "s0", 0.5), (3, "s0", 0.0)])):
         # Pairs of a query and a shop are many more than the rows of either table.
