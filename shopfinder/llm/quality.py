@@ -1,32 +1,39 @@
 """Quality scores learned from preferences between pairs of texts.
 
-A text is described by the make-up of its characters, words and lines.  From labelled texts,
-pairs of a good and a poor one are drawn, and the score is fitted so that the good text of a pair
-wins: the chance that it does is a logistic function of the two scores' difference.  Texts count
-as good from the quantile of scores on that leaves as many below as there are poor texts.
+A text is described by the make-up of its characters, words and lines.  The score is fitted so
+that each good labelled text wins against each poor one: the chance that it does is a logistic
+function of the two scores' difference.  Texts count as good from the quantile of scores on that
+leaves as many below as there are poor texts.
+
+No pair is ever formed.  The chance depends on nothing but the two scores, so it is enough to know
+what the texts of each class add up to at every level of the score.  Tasks add up their own texts,
+and only these sums reach the driver, however many texts are labelled.
 """
 
 from __future__ import annotations
 
 import unicodedata
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import cache
+from math import isqrt
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shopfinder.llm.common import read_table
+from shopfinder.llm.common import read_table, stored
 
-#: Labelled texts of each class that the scores are fitted on at most.
-SAMPLED_TEXTS = 2500
-#: Pairs of a good and a poor sampled text that are drawn for the fit.
-PAIRS = 50_000
+#: Pairs of score levels that the fit tells apart; each stands for all pairs of texts at these levels.
+PAIRS = 1 << 16
+#: Levels at which texts are counted to find the score that parts good from poor.
+CUT_LEVELS = 1 << 16
 #: Steps at which each measure's effect may change, taken from the values of each class.
 STEPS = 8
+QUANTILES = [i / (STEPS + 1) for i in range(1, STEPS + 1)]
 #: Score of a text at the quantile that parts good texts from poor ones.
 GOOD = 0.7
 KINDS = ("upper", "lower", "letter", "digit", "space", "stop", "symbol")
@@ -90,56 +97,113 @@ def _above(values: np.ndarray, steps: np.ndarray) -> np.ndarray:
     return (values[:, :, None] > steps).reshape(len(values), steps.size).astype(float)
 
 
-def fit(values: np.ndarray, good: np.ndarray, pairs: int = PAIRS) -> QualityModel:
-    """Fits gains on rows of measures, labelled 1 or 0.
+# Adds up what a function makes of the measures and labels of texts, over all labelled texts.
+Total = Callable[[Callable[[np.ndarray, np.ndarray], np.ndarray]], np.ndarray]
 
-    With one label alone there are no pairs: every text then gets the same score, 0.95 or 0.05.
-    """
-    winners, losers = np.flatnonzero(good == 1), np.flatnonzero(good == 0)
-    steps = np.concatenate([np.zeros((0, len(MEASURES))), *(
-        np.quantile(values[own], np.arange(1, STEPS + 1) / (STEPS + 1), axis=0)
-        for own in (winners, losers) if len(own))]).T
-    x = _above(values, steps)
+
+def _levels(gains: np.ndarray, levels: int) -> np.ndarray:
+    """Bounds of equal levels that hold every score that the gains can add up to."""
+    reached = np.cumsum(gains.reshape(len(MEASURES), -1), axis=1)
+    low, high = np.minimum(reached.min(axis=1), 0).sum(), np.maximum(reached.max(axis=1), 0).sum()
+    return np.linspace(low - 1e-6, high + 1e-6, levels + 1)
+
+
+def _newton_step(total: Total, steps: np.ndarray, gains: np.ndarray, levels: int) -> np.ndarray:
+    """The change of the gains that the losses of good texts, over all pairs, call for."""
+    bounds = _levels(gains, levels)
+
+    def placed(values: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        x = _above(values, steps)
+        return x, good * levels + np.searchsorted(bounds, x @ gains) - 1
+
+    def sums(values: np.ndarray, good: np.ndarray) -> np.ndarray:
+        x, place = placed(values, good)
+        out = np.zeros((2 * levels, 1 + steps.size))
+        np.add.at(out, place, np.c_[np.ones(len(x)), x])
+        return out
+
+    found = total(sums)
+    count, x = found[:, 0], found[:, 1:]
+    score = x @ gains / np.maximum(count, 1)
+    poor, good = slice(levels), slice(levels, None)
+    share = np.r_[count[poor] / count[poor].sum(), count[good] / count[good].sum()]
+    mean = x / np.maximum(count, 1)[:, None]
+    lost = 1 / (1 + np.exp(np.clip(score[good][:, None] - score[poor], -40, 40)))
+    lost_pairs = share[good][:, None] * lost * share[poor]
+    close_pairs = lost_pairs * (1 - lost)
+    slope = lost_pairs.sum(axis=1) @ mean[good] - lost_pairs.sum(axis=0) @ mean[poor] - 1e-3 * gains
+    weight = np.r_[close_pairs.sum(axis=0), close_pairs.sum(axis=1)] / np.maximum(count, 1)
+
+    def squares(values: np.ndarray, good: np.ndarray) -> np.ndarray:
+        x, place = placed(values, good)
+        return (x * weight[place][:, None]).T @ x
+
+    across = mean[good].T @ close_pairs @ mean[poor]
+    return np.linalg.solve(total(squares) - across - across.T + 1e-3 * np.eye(len(gains)), slope)
+
+
+def _fitted(total: Total, quantiles: list[np.ndarray], counts: list[int], pairs: int) -> QualityModel:
+    """Fits gains at the steps that the quantiles give; ``counts`` has the poor and the good texts."""
+    steps = np.sort(np.concatenate([np.zeros((0, len(MEASURES))), *quantiles]).T, axis=1)
     gains = np.zeros(steps.size)
-    if not len(winners) or not len(losers):
+    if not all(counts):
         base = np.log(GOOD / (1 - GOOD))
-        return QualityModel(steps, gains, base - 3 if len(winners) else base + 3)
-    rng = np.random.default_rng(0)
-    apart = x[rng.choice(winners, pairs)] - x[rng.choice(losers, pairs)]
+        return QualityModel(steps, gains, base - 3 if counts[1] else base + 3)
     for _ in range(25):
-        lost = 1 / (1 + np.exp(np.clip(apart @ gains, -40, 40)))
-        slope = apart.T @ lost / pairs - 1e-3 * gains
-        bend = (apart * (lost * (1 - lost))[:, None]).T @ apart / pairs + 1e-3 * np.eye(len(gains))
-        change = np.linalg.solve(bend, slope)
+        change = _newton_step(total, steps, gains, isqrt(pairs))
         gains = gains + change
-        if np.abs(change).max() < 1e-6:
+        if np.abs(change).max() < 1e-2:
             break
-    ranked = np.sort(x @ gains)
-    return QualityModel(steps, gains, float(ranked[len(losers) - 1:len(losers) + 1].mean()))
+    bounds = _levels(gains, CUT_LEVELS)
+    below = np.cumsum(total(lambda values, good: np.histogram(_above(values, steps) @ gains, bounds)[0]))
+    last, following = (np.searchsorted(below, counts[0], side) for side in ("left", "right"))
+    return QualityModel(steps, gains, float(bounds[last + 1] + bounds[following]) / 2)
+
+
+def fit(values: np.ndarray, good: np.ndarray, pairs: int = PAIRS) -> QualityModel:
+    """Fits gains on rows of measures, labelled 1 or 0.
+
+    With one label alone there are no pairs: every text then gets the same score, 0.95 or 0.05.
+    """
+    classes = [values[good == label] for label in (0, 1)]
+    return _fitted(lambda work: work(values, good),
+                   [np.quantile(own, QUANTILES, axis=0) for own in classes if len(own)],
+                   [len(own) for own in classes], pairs)
 
 
 def fit_labelled(documents: DataFrame, labels: DataFrame) -> QualityModel:
-    """Fits on up to ``SAMPLED_TEXTS`` labelled documents of each class, chosen by a hash.
+    """Fits on all labelled documents.
 
-    ``labels`` has ``doc_id`` and ``quality`` (0 or 1; others are ignored).  The sample's few
-    doc_ids are sent to the documents, which are never shuffled; only measures come back.
+    ``labels`` has ``doc_id`` and ``quality`` (0 or 1; others are ignored).  Texts are measured where
+    they are read; only their measures are shuffled.
     """
     known = labels.where("quality in (0, 1) and doc_id is not null").select(
         "doc_id", F.col("quality").cast("int").alias("good"))
-    poor, good = (known.where(F.col("good") == value).orderBy(F.xxhash64("doc_id"), "doc_id")
-                  .limit(SAMPLED_TEXTS) for value in (0, 1))
 
     @F.pandas_udf("array<double>")
     def measured(texts: pd.Series) -> pd.Series:
         return pd.Series([measures(t) for t in texts], dtype=object)
 
-    rows = (documents.select("doc_id", "text").join(F.broadcast(poor.unionByName(good)), "doc_id")
-            .select("good", measured(F.coalesce("text", F.lit(""))).alias("values"))
-            # Copies of a text would count as many preferences.
-            .distinct().collect())
-    rows.sort()
-    return fit(np.array([r["values"] for r in rows], float).reshape(-1, len(MEASURES)),
-               np.array([r["good"] for r in rows], int))
+    # Copies of a text would count as many preferences.
+    rows = stored(documents.select("doc_id", measured(F.coalesce("text", F.lit(""))).alias("values"))
+                  .join(known, "doc_id").select("good", "values").distinct(), "measures")
+
+    def total(work: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (work(b["values"].flatten().to_numpy().reshape(-1, len(MEASURES)), b["good"].to_numpy())
+                     for b in batches if b.num_rows)
+            out = sum(parts, np.zeros(()))
+            if out.ndim:
+                yield pa.record_batch({"shape": [list(out.shape)], "sums": [out.tobytes()]})
+
+        found = rows.mapInArrow(added, "shape array<long>, sums binary").toLocalIterator()
+        return sum(np.frombuffer(r["sums"]).reshape(r["shape"]) for r in found)
+
+    spread = [F.percentile_approx(F.col("values")[i], QUANTILES, 10_000) for i in range(len(MEASURES))]
+    classes = {r["good"]: r for r in rows.groupBy("good").agg(
+        F.count(F.lit(1)).alias("texts"), F.array(*spread).alias("quantiles")).collect()}
+    return _fitted(total, [np.array(classes[label]["quantiles"]).T for label in sorted(classes)],
+                   [classes[label]["texts"] if label in classes else 0 for label in (0, 1)], PAIRS)
 
 
 def quality(text: Column, model: QualityModel) -> Column:

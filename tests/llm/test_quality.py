@@ -48,6 +48,17 @@ def test_good_texts_win_their_pairs():
     assert abs((scores < GOOD).sum() - (good == 0).sum()) <= 10
 
 
+def test_every_labelled_text_counts(spark):
+    """Labels that tell little: the cut still leaves as many texts below it as are poor in all."""
+    rng = random.Random(3)
+    texts = ["".join(rng.choices("abcdefgh 123$", k=rng.randint(40, 400))) for _ in range(7000)]
+    frame = documents(spark, texts)
+    labels = [(i, int(rng.random() < 0.85)) for i in range(1, len(texts) + 1)]
+    model = fit_labelled(frame, spark.createDataFrame(labels, "doc_id long, quality int"))
+    below = frame.where(quality(frame["text"], model) < GOOD).count()
+    assert abs(below - sum(good == 0 for _, good in labels)) <= 70
+
+
 def test_labels_of_one_class_or_none(spark):
     frame = documents(spark, ["Some words.", None, "MORE"])
     for labels, likely in (([(1, 1)], True), ([(1, 0), (3, 0)], False), ([], False)):
