@@ -10,7 +10,8 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Collection, Iterator
+from sys import intern
 
 import numpy as np
 import pandas as pd
@@ -53,7 +54,7 @@ def swapped(words: set[str], terms: tuple[tuple[str, ...], ...]) -> list[set[str
             for other in group if other != term]
 
 
-def _sparse(sets: list[set[str]], index: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
+def _sparse(sets: list[Collection[str]], index: dict[str, int]) -> tuple[np.ndarray, np.ndarray]:
     rows, columns = [], []
     for row, words in enumerate(sets):
         own = {index[f] for w in words for f in word_features(w) if f in index}
@@ -62,7 +63,7 @@ def _sparse(sets: list[set[str]], index: dict[str, int]) -> tuple[np.ndarray, np
     return np.array(rows, np.int64), np.array(columns, np.int64)
 
 
-def fit(texts: list[set[str]], toxic: list[int], penalty: float = SWAP_PENALTY,
+def fit(texts: list[Collection[str]], toxic: list[int], penalty: float = SWAP_PENALTY,
         terms: tuple[tuple[str, ...], ...] = IDENTITY_TERMS) -> tuple[dict[str, float], float]:
     """``(weight by feature, bias)`` of a logistic model over the distinct words of texts.
 
@@ -91,7 +92,7 @@ def fit(texts: list[set[str]], toxic: list[int], penalty: float = SWAP_PENALTY,
     index = {f: i for i, f in enumerate(dict.fromkeys([*chosen, *sorted(named)]))}
 
     rows, columns = _sparse(texts, index)
-    pairs = [(words, other) for words in texts for other in swapped(words, terms)]
+    pairs = [(words, other) for words in map(set, texts) for other in swapped(words, terms)]
     before, after = (_sparse([p[i] for p in pairs], index) for i in (0, 1))
     weights, bias, n = np.zeros(len(index)), 0.0, len(index)
     balance = np.where(y == 1, 0.5 / total[1], 0.5 / total[0])
@@ -137,7 +138,9 @@ def fit_labelled(documents: DataFrame, labels: DataFrame) -> tuple[dict[str, flo
             .collect())
     # Copies of a text would make its words look more telling than they are.
     texts = sorted({(r["words"], r["toxic"]) for r in rows})
-    return fit([set(words.split()) for words, _ in texts], [toxic for _, toxic in texts])
+    del rows
+    # Texts share most words, so each word is kept once.
+    return fit([tuple(map(intern, words.split())) for words, _ in texts], [toxic for _, toxic in texts])
 
 
 def toxicity(text: Column, model: tuple[dict[str, float], float]) -> Column:

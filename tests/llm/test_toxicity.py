@@ -6,6 +6,7 @@ All sentences are made up for the test.
 from __future__ import annotations
 
 import random
+import tracemalloc
 
 from pyspark.sql import functions as F
 
@@ -56,6 +57,20 @@ def test_swaps_steady_the_weights_of_groups():
     assert abs(gap(10.0)) < 0.3 * abs(gap(0.0))
 
 
+def test_words_that_texts_share_are_kept_once(spark):
+    rng = random.Random(4)
+    words = [f"word{i}" for i in range(1500)]
+    texts = [" ".join(rng.sample(words, 400)) for _ in range(1500)]
+    frame = documents(spark, texts)
+    labels = spark.createDataFrame([(i, i % 2) for i in range(1, 1501)], "doc_id long, toxic int")
+    tracemalloc.start()
+    try:
+        fit_labelled(frame, labels)
+        assert tracemalloc.get_traced_memory()[1] < 40e6
+    finally:
+        tracemalloc.stop()
+
+
 def test_nothing_to_learn(spark):
     none = spark.createDataFrame([], "doc_id long, toxic int")
     model = fit_labelled(documents(spark, ["a"]), none)
